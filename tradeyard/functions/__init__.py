@@ -20,6 +20,7 @@ from tradeyard.functions.columns import (
     split_csv_line,
     to_local_time,
     trade_file_date,
+    utc_date,
 )
 from tradeyard.functions.parse import parse_decimal, parse_int, parse_long, parse_utc_timestamp
 
@@ -43,4 +44,5 @@ __all__ = [
     "split_csv_line",
     "to_local_time",
     "trade_file_date",
+    "utc_date",
 ]

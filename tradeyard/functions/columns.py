@@ -52,6 +52,11 @@ def dated_folder_date(path: Column | str) -> Column:
     return F.when(is_real_date(digits), digits)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a TIMESTAMP, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / 86_400_000_000).cast("int"))
+
+
 def to_local_time(utc_wall_clock: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """UTC wall-clock TIMESTAMP_NTZ to the wall-clock time of ``zone``, following daylight saving.
 

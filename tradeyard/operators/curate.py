@@ -107,21 +107,39 @@ class Curation:
     def accepted_files(self) -> DataFrame:
         return self.files.filter(F.col("reason").isNull()).drop("reason", "header_ok")
 
+    @cached_property
+    def split_lines(self) -> DataFrame:
+        """Data lines split as CSV, once per line: fields, wrong field count, empty field.
+
+        The split runs below the join with the file table, so that filters on
+        the line's verdict, which the optimizer moves into the join, only read
+        the already-split fields instead of re-parsing the line.
+        """
+        n = len(TRADE_FILE_FIELDS)
+        parsed = self.lines.filter(F.col("line_no") > 1).select(
+            "file_path", "line_no", "line", split_csv_line(F.col("line"), n).alias("p")
+        )
+        fields = F.array(*[F.col(f"p.f{i}") for i in range(1, n + 1)])
+        return parsed.select(
+            "file_path",
+            "line_no",
+            "line",
+            fields.alias("fields"),
+            ((F.col("line") == "") | F.col("p.bad").isNotNull()).alias("wrong_count"),
+        )
+
     @cached_property
     def classified(self) -> DataFrame:
         """Every data line of an accepted file with its parsed fields and rejection reason."""
-        data = self.lines.filter(F.col("line_no") > 1).join(self.accepted_files, "file_path")
-        parts = split_csv_line(F.col("line"), len(TRADE_FILE_FIELDS))
-        data = data.withColumn("p", parts)
-        fields = F.array(*[F.col(f"p.f{i}") for i in range(1, len(TRADE_FILE_FIELDS) + 1)])
-        raw = {name: F.element_at(fields, F.col(f"pos_{name}")) for name in TRADE_FILE_FIELDS}
+        data = self.split_lines.join(self.accepted_files, "file_path")
+        raw = {name: F.element_at(F.col("fields"), F.col(f"pos_{name}")) for name in TRADE_FILE_FIELDS}
         data = data.select(
             "file_path",
             "line_no",
             "line",
             "yyyymmdd",
-            ((F.col("line") == "") | F.col("p.bad").isNotNull()).alias("wrong_count"),
-            F.exists(fields, lambda f: f.isNull() | (f == "")).alias("has_empty"),
+            "wrong_count",
+            F.exists("fields", lambda f: f.isNull() | (f == "")).alias("has_empty"),
             parse_long(raw["trade_id"]).alias("trade_id"),
             raw["symbol"].alias("xid"),
             parse_decimal(raw["price"]).alias("price"),

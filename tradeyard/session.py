@@ -14,6 +14,7 @@ ones the plans are tuned for:
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,14 +47,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or keep durable state (checkpoints, staging
     tables, stream progress) write below this folder, which a cluster points at
-    shared storage. A session without the setting is refused rather than
-    silently falling back to a machine-local folder.
+    shared storage. A cluster session without the setting is refused rather
+    than silently falling back to a machine-local folder; a single-machine
+    session gets a fresh folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session has no shared storage to lose: use a fresh folder of its own.
+        path = tempfile.mkdtemp(prefix="tradeyard-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
