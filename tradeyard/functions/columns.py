@@ -14,7 +14,6 @@ ORDER_VALUE_FLOOR = 10000
 TRADE_FILE_PATTERN = r"^raw/yyyymmdd=([0-9]{8})/"
 # Historic folders carry the date anywhere in their name: raw/FOLDER/NAME.
 DATED_FOLDER_PATTERN = r"^raw/([^/]*)/[^/]+$"
-EIGHT_DIGITS = r"(?<![0-9])([0-9]{8})(?![0-9])"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,13 +42,14 @@ def folder_date(path: Column | str) -> Column:
 def dated_folder_date(path: Column | str) -> Column:
     """Date of a historic folder ``raw/FOLDER/NAME``.
 
-    The first run of exactly eight digits in FOLDER, when it is a real date;
+    The first run of exactly eight digits in FOLDER that forms a real date;
     null for files directly under ``raw/``, in deeper folders or in folders
     without such a date.
     """
     folder = F.regexp_extract(_col(path), DATED_FOLDER_PATTERN, 1)
-    digits = F.regexp_extract(folder, EIGHT_DIGITS, 1)
-    return F.when(is_real_date(digits), digits)
+    runs = F.regexp_extract_all(folder, F.lit("[0-9]+"), 0)
+    dates = F.filter(runs, lambda r: (F.length(r) == 8) & is_real_date(r))
+    return F.try_element_at(dates, F.lit(1))
 
 
 def utc_date(ts: Column | str) -> Column:

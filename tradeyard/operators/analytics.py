@@ -246,12 +246,16 @@ def stratified_sample(trades: DataFrame, fraction: float = 0.01, seed: int = 42,
 def repeated_hour(ts: Column, zone: str = DEFAULT_ZONE) -> Column:
     """True when a wall-clock time of ``zone`` occurs twice (the autumn overlap).
 
-    Such a time resolves to its earlier instant; one hour later the zone shows
-    the same wall-clock time again exactly when the time is ambiguous.
+    The time resolves to one of its instants; exactly when it is ambiguous, the
+    zone shows the same wall-clock time again one hour before or after that
+    instant.
     """
     instant = F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
-    later = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.timestamp_add("HOUR", F.lit(1), instant))
-    return F.coalesce(later == ts, F.lit(False))
+
+    def shifted(hours: int) -> Column:
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.timestamp_add("HOUR", F.lit(hours), instant))
+
+    return F.coalesce((shifted(1) == ts) | (shifted(-1) == ts), F.lit(False))
 
 
 def dst_repeated_hour_trades(trades: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
