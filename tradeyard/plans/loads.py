@@ -158,9 +158,17 @@ def refresh_summary(summary: DataFrame, current: DataFrame, updates: DataFrame)
     """Incremental maintenance of :func:`~tradeyard.operators.analytics.daily_symbol_summary`."""
     after = upsert(current, updates)
     replaced = current.join(updates.select("trade_id"), "trade_id", "left_semi")
-    touched = replaced.select("yyyymmdd", "xid").unionByName(updates.select("yyyymmdd", "xid")).distinct()
-    keep = summary.join(touched, ["yyyymmdd", "xid"], "left_anti")
-    recomputed = analytics.daily_symbol_summary(after.join(touched, ["yyyymmdd", "xid"], "left_semi"))
+    touched = (
+        replaced.select("yyyymmdd", "xid").unionByName(updates.select("yyyymmdd", "xid")).distinct()
+        .select(F.col("yyyymmdd").alias("_d"), F.col("xid").alias("_x"))
+    )
+
+    def same_group(df):
+        # Groups are matched null-safely: a null date or symbol is a group of its own.
+        return df["yyyymmdd"].eqNullSafe(touched["_d"]) & df["xid"].eqNullSafe(touched["_x"])
+
+    keep = summary.join(touched, same_group(summary), "left_anti")
+    recomputed = analytics.daily_symbol_summary(after.join(touched, same_group(after), "left_semi"))
     return keep.unionByName(recomputed)
 
 
