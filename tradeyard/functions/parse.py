@@ -15,9 +15,11 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # ISO-8601 date-time with T or a space, optional fraction, optional zone offset.
 TIMESTAMP_TEXT = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)"
-    r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
+HAS_OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,22 +45,14 @@ def parse_decimal(text: Column | str, precision: int = 18, scale: int = 4) -> Co
 def parse_utc_timestamp(text: Column | str) -> Column:
     """ISO-8601 date-time to its UTC wall-clock time as TIMESTAMP_NTZ.
 
-    Text without an offset is read as UTC. The result does not depend on the
-    session time zone. Null when the text is no valid date-time.
+    Text without an offset is read as UTC. After the strict format check,
+    Spark's own ISO cast does the parsing (an absent offset is made explicit
+    as ``Z``), and the instant is rebased onto the UTC epoch, so the result
+    does not depend on the session time zone. Null when the text is no valid
+    date-time.
     """
     t = _col(text)
-    local = F.concat_ws(" ", F.regexp_extract(t, TIMESTAMP_TEXT, 1), F.regexp_extract(t, TIMESTAMP_TEXT, 2))
-    zone = F.regexp_extract(t, TIMESTAMP_TEXT, 5)
-    digits = F.regexp_replace(zone, ":", "")
-    sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.substring(digits, 2, 2).try_cast("int")
-    minutes = F.coalesce(F.nullif(F.substring(digits, 4, 2), F.lit("")).try_cast("int"), F.lit(0))
-    offset_seconds = F.when((zone == "") | (F.upper(zone) == "Z"), F.lit(0)).otherwise(
-        sign * (hours * 3600 + minutes * 60)
-    )
-    valid_offset = (zone == "") | (F.upper(zone) == "Z") | ((hours <= 23) & (minutes <= 59))
-    local_ts = local.try_cast("timestamp_ntz")
-    return F.when(
-        t.rlike(TIMESTAMP_TEXT) & valid_offset,
-        F.timestamp_add("SECOND", -offset_seconds, local_ts),
-    )
+    zoned = F.when(t.rlike(HAS_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
+    instant = zoned.try_cast("timestamp")
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.when(t.rlike(TIMESTAMP_TEXT), utc)
