@@ -81,20 +81,26 @@ class Curation:
     ``date_rule`` maps the ``file_path`` column to ``(yyyymmdd, reason)``:
     a null reason means the path qualifies and gives the partition date.
     ``zone`` and ``floor`` are the wall-clock zone and order-value floor.
+    ``only_files`` (a DataFrame with ``file_path``) restricts the curation to
+    those files; the restriction is applied to the one-row-per-file table, so
+    the lines are never joined against it.
     """
 
     def __init__(self, lines: DataFrame, date_rule=trade_file_status, zone: str = "America/New_York",
-                 floor: int = 10000):
+                 floor: int = 10000, only_files: DataFrame | None = None):
         self.lines = lines.select("file_path", "line_no", "line")
         self.date_rule = date_rule
         self.zone = zone
         self.floor = floor
+        self.only_files = only_files
 
     @cached_property
     def files(self) -> DataFrame:
         """One row per file: folder date, header positions and refusal reason (null when accepted)."""
         date, path_reason = self.date_rule(F.col("file_path"))
         headers = self.lines.filter(F.col("line_no") == 1)
+        if self.only_files is not None:
+            headers = headers.join(self.only_files.select("file_path"), "file_path", "left_semi")
         pos = header_positions(F.col("line"))
         return headers.select(
             "file_path",

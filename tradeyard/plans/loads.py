@@ -228,7 +228,7 @@ def load_files(spark: SparkSession, lines: DataFrame, landed: DataFrame, store:
     ledger = store.read(LEDGER, LEDGER_SCHEMA)
     selected = files if is_full(load_type) else pending_files(files, ledger)
     selected_keys = selected.select(F.col("object_key").alias("file_path"))
-    rows = Curation(lines.join(selected_keys, "file_path", "left_semi")).rows
+    rows = Curation(lines, only_files=selected_keys).rows
     updates = last_file_wins(rows).select(*PROCESSED_COLUMNS)
     summary = load_summary(selected, load_type).first()
     if is_full(load_type):

@@ -62,8 +62,7 @@ class LandingZone:
 
     def curation_of(self, keys: DataFrame) -> Curation:
         """Curation restricted to the files whose key is in ``keys.object_key``."""
-        lines = self.raw_lines.join(keys.select(F.col("object_key").alias("file_path")), "file_path", "left_semi")
-        return Curation(lines)
+        return Curation(self.raw_lines, only_files=keys.select(F.col("object_key").alias("file_path")))
 
     @cached_property
     def landed_rows(self) -> DataFrame:
