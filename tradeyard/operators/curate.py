@@ -8,10 +8,10 @@ that form). The plan:
    path carries a real folder date and its header names the five trade fields
    once each (any order or case, byte-order mark ignored). Otherwise the whole
    file is refused with a reason. One small row per file.
-2. **Lines.** Data lines of accepted files are joined to their file's row (the
-   file table is tiny next to the lines, so adaptive execution broadcasts it or,
-   beyond the broadcast limit, splits skewed files across tasks), split as CSV
-   by Spark's own CSV parser, matched to columns by header position, and
+2. **Lines.** Data lines are split as CSV by Spark's own CSV parser, then
+   joined to their file's row (the file table is tiny next to the lines, so
+   adaptive execution broadcasts it or, beyond the broadcast limit, splits
+   skewed files across tasks), matched to columns by header position, and
    checked field by field. A rejected line keeps the first failing check as its
    reason.
 3. **Rows.** Per file and trade id the first valid line (smallest line number)
@@ -115,16 +115,16 @@ class Curation:
 
     @cached_property
     def split_lines(self) -> DataFrame:
-        """Data lines split as CSV, once per line: fields, wrong field count, empty field.
+        """Data lines split as CSV, once per line: fields and wrong field count.
 
-        The split runs below the join with the file table, so that filters on
-        the line's verdict, which the optimizer moves into the join, only read
-        the already-split fields instead of re-parsing the line.
+        With ``only_files`` the lines are first semi-joined with those keys (a
+        small table, broadcast by adaptive execution when its size allows).
         """
         n = len(TRADE_FILE_FIELDS)
-        parsed = self.lines.filter(F.col("line_no") > 1).select(
-            "file_path", "line_no", "line", split_csv_line(F.col("line"), n).alias("p")
-        )
+        lines = self.lines.filter(F.col("line_no") > 1)
+        if self.only_files is not None:
+            lines = lines.join(self.only_files.select("file_path"), "file_path", "left_semi")
+        parsed = lines.select("file_path", "line_no", "line", split_csv_line(F.col("line"), n).alias("p"))
         fields = F.array(*[F.col(f"p.f{i}") for i in range(1, n + 1)])
         return parsed.select(
             "file_path",
@@ -136,15 +136,18 @@ class Curation:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Every data line of an accepted file with its parsed fields and rejection reason."""
-        data = self.split_lines.join(self.accepted_files, "file_path")
+        """Every data line of an accepted file with its parsed fields and rejection reason.
+
+        Lines meet their file's row in a left outer join, so only the small
+        per-file side can be broadcast, and lines of refused files are dropped
+        above the join. The typed values leave through a one-row ``inline``
+        generator: filters on the verdict cannot be moved below a generator,
+        so each field is parsed exactly once per line.
+        """
+        files = self.files.withColumnRenamed("reason", "file_reason").drop("header_ok")
+        data = self.split_lines.join(files, "file_path", "left").filter(F.col("file_reason").isNull())
         raw = {name: F.element_at(F.col("fields"), F.col(f"pos_{name}")) for name in TRADE_FILE_FIELDS}
-        data = data.select(
-            "file_path",
-            "line_no",
-            "line",
-            "yyyymmdd",
-            "wrong_count",
+        parsed = F.struct(
             F.exists("fields", lambda f: f.isNull() | (f == "")).alias("has_empty"),
             parse_long(raw["trade_id"]).alias("trade_id"),
             raw["symbol"].alias("xid"),
@@ -152,6 +155,9 @@ class Curation:
             parse_int(raw["quantity"]).alias("quantity"),
             parse_utc_timestamp(raw["timestamp"]).alias("timestamp_utc"),
         )
+        data = data.select(
+            "file_path", "line_no", "line", "yyyymmdd", "wrong_count", F.inline(F.array(parsed))
+        )
         reason = (
             F.when(F.col("wrong_count"), F.lit("field_count"))
             .when(F.col("has_empty"), F.lit("empty_field"))

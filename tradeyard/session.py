@@ -9,6 +9,8 @@ ones the plans are tuned for:
   join sides (sized from real shuffle statistics, never guessed), and skew-join
   splitting, so one landing file or symbol holding a large share of the rows is
   cut into several tasks.
+* Windows and aggregations cluster on all of their keys, never on a coarser
+  partitioning left over from an earlier join.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Windows and aggregations shuffle on all their keys instead of reusing a
+    # coarser partitioning (such as one file per partition), so one hot file or
+    # symbol cannot pin a whole group-by to a single task.
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
