@@ -45,6 +45,7 @@ from tradeyard.schemas import (
     PROCESSED_COLUMNS,
     TRADE_FILE_FIELDS,
 )
+from tradeyard.sources.tables import spread
 
 _SORTED_FIELDS = sorted(TRADE_FILE_FIELDS)
 
@@ -119,11 +120,14 @@ class Curation:
 
         With ``only_files`` the lines are first semi-joined with those keys (a
         small table, broadcast by adaptive execution when its size allows).
+        Parsing is CPU-bound, so a scan with fewer splits than cores is spread
+        over all cores first (see :func:`~tradeyard.sources.tables.spread`).
         """
         n = len(TRADE_FILE_FIELDS)
         lines = self.lines.filter(F.col("line_no") > 1)
         if self.only_files is not None:
             lines = lines.join(self.only_files.select("file_path"), "file_path", "left_semi")
+        lines = spread(lines, "file_path", "line_no")
         parsed = lines.select("file_path", "line_no", "line", split_csv_line(F.col("line"), n).alias("p"))
         fields = F.array(*[F.col(f"p.f{i}") for i in range(1, n + 1)])
         return parsed.select(

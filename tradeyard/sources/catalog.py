@@ -61,5 +61,31 @@ def infer_raw_schema(spark: SparkSession, table: str, path: str, folders: str =
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string, is_partition boolean")
 
 
+SERVING_DDL = (
+    "trade_id BIGINT, xid VARCHAR(50), price DECIMAL(18,4), quantity INT, "
+    "timestamp_eastern TIMESTAMP_NTZ, order_value DECIMAL(29,4), yyyymmdd STRING"
+)
+
+
+def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Create the serving, staging, ledger and audit tables as Parquet catalog tables.
+
+    Spark tables carry no primary key; the key rule of ``trades`` and
+    ``staging_trades`` (one row per ``trade_id``) is checked by
+    :func:`tradeyard.operators.merge.key_violations` and kept by the loaders.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    base = location.rstrip("/")
+    ddl = {
+        "trades": SERVING_DDL,
+        "staging_trades": SERVING_DDL,
+        "etl_control": "file_name STRING, load_time TIMESTAMP",
+        "load_audit": "label STRING, load_type STRING, load_time TIMESTAMP",
+    }
+    for name, columns in ddl.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet LOCATION '{base}/{name}'")
+    return [f"{database}.{n}" for n in ddl]
+
+
 def count_rows(spark: SparkSession, table: str) -> int:
     return spark.table(table).agg(F.count(F.lit(1))).first()[0]

@@ -6,4 +6,6 @@
   watermarked one-minute bars over the lake as a stream.
 * :mod:`tradeyard.streaming.notifications`: object notifications de-duplicated
   per object, late-file alerts, and the notification-triggered load.
+* :mod:`tradeyard.streaming.pipeline`: the whole chain as one stream, curating
+  newly landed files and then loading them into the serving table.
 """
