@@ -16,6 +16,7 @@ from tradeyard.operators.ledger import is_trade_file_key, pending_files
 from tradeyard.operators.merge import upsert
 from tradeyard.plans.zone import LandingZone, last_file_wins
 from tradeyard.schemas import PROCESSED_COLUMNS
+from tradeyard.sinks.stage import staged
 
 
 def select_trade_file_events(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +72,7 @@ def event_driven_load(spark: SparkSession, root: str) -> DataFrame:
     """Announced files not yet in the ledger, curated and upserted into the serving table."""
     z = LandingZone(spark, root)
     keys = pending_files(announced_trade_files(z), z.load_ledger)
-    updates = last_file_wins(z.curation_of(keys).rows).select(*PROCESSED_COLUMNS)
+    updates = staged(last_file_wins(z.curation_of(keys).rows).select(*PROCESSED_COLUMNS), "updates")
     return upsert(z.trades_current, updates)
 
 
@@ -92,4 +93,4 @@ def event_order_load(spark: SparkSession, root: str) -> DataFrame:
     ).select(F.col("object_key").alias("file_path"), "first_event_time")
     rows = z.curation_of(files.withColumnRenamed("file_path", "object_key")).rows.join(files, "file_path")
     updates = latest_per_key(rows, ["trade_id"], [F.col("first_event_time").desc(), F.col("file_path").desc()])
-    return upsert(z.trades_current, updates.select(*PROCESSED_COLUMNS))
+    return upsert(z.trades_current, staged(updates.select(*PROCESSED_COLUMNS), "updates"))

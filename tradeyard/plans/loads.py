@@ -28,6 +28,7 @@ from tradeyard.operators.ledger import load_summary, objects_under, pending_file
 from tradeyard.operators.merge import append_rows, key_violations, latest_per_key, merge_into, upsert
 from tradeyard.plans.zone import LandingZone, last_file_wins
 from tradeyard.schemas import LEDGER_SCHEMA, PROCESSED_COLUMNS, PROCESSED_SCHEMA
+from tradeyard.sinks.stage import staged
 from tradeyard.sinks.store import TableStore
 
 SERVING = "trades"
@@ -65,7 +66,7 @@ def _pending_rows(z: LandingZone) -> DataFrame:
 def incremental_ledger_load(spark: SparkSession, root: str) -> DataFrame:
     """The serving table after upserting the curated rows of every pending file."""
     z = LandingZone(spark, root)
-    updates = last_file_wins(_pending_rows(z)).select(*PROCESSED_COLUMNS)
+    updates = staged(last_file_wins(_pending_rows(z)).select(*PROCESSED_COLUMNS), "updates")
     return upsert(z.trades_current, updates)
 
 
@@ -91,7 +92,7 @@ def _staging(z: LandingZone) -> DataFrame:
 def staged_merge_load(spark: SparkSession, root: str) -> DataFrame:
     """Merge the whole lake, reduced to the last file's row per trade id, into the serving table."""
     z = LandingZone(spark, root)
-    staging = last_file_wins(_staging(z)).select(*PROCESSED_COLUMNS)
+    staging = staged(last_file_wins(_staging(z)).select(*PROCESSED_COLUMNS), "staging")
     return merge_into(z.trades_current, staging, check=False)
 
 
@@ -150,7 +151,7 @@ def refresh_daily_summary_after_load(spark: SparkSession, root: str) -> DataFram
     """
     z = LandingZone(spark, root)
     before = analytics.daily_symbol_summary(z.trades_current)
-    updates = last_file_wins(_pending_rows(z)).select(*PROCESSED_COLUMNS)
+    updates = staged(last_file_wins(_pending_rows(z)).select(*PROCESSED_COLUMNS), "updates")
     return refresh_summary(before, z.trades_current, updates)
 
 

@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeyard.operators import analytics as an
 from tradeyard.plans.zone import LandingZone
+from tradeyard.sinks.stage import staged
 
 
 def _serving(spark: SparkSession, root: str) -> DataFrame:
     return LandingZone(spark, root).rebuilt
 
 
+def _staged_serving(spark: SparkSession, root: str) -> DataFrame:
+    """The rebuilt serving table written once, for reports that read it in several branches."""
+    return staged(_serving(spark, root), "serving")
+
+
 def _lake(spark: SparkSession, root: str) -> DataFrame:
     return LandingZone(spark, root).curation.rows
 
@@ -46,11 +52,11 @@ def symbol_rolling_7d_notional(spark, root):
 
 
 def symbol_cumulative_volume(spark, root):
-    return an.symbol_cumulative_volume(_serving(spark, root))
+    return an.symbol_cumulative_volume(_staged_serving(spark, root))
 
 
 def large_trade_outliers(spark, root):
-    return an.large_trade_outliers(_serving(spark, root), 20)
+    return an.large_trade_outliers(_staged_serving(spark, root), 20)
 
 
 def trade_gaps(spark, root):
@@ -58,7 +64,7 @@ def trade_gaps(spark, root):
 
 
 def price_jumps(spark, root):
-    return an.price_jumps(_serving(spark, root))
+    return an.price_jumps(_staged_serving(spark, root))
 
 
 def symbol_activity_span(spark, root):
@@ -78,7 +84,7 @@ def heavy_hitter_symbols(spark, root):
 
 
 def stratified_trade_sample(spark, root, fraction: float = 0.01, seed: int = 42):
-    return an.stratified_sample(_serving(spark, root), fraction, seed)
+    return an.stratified_sample(_staged_serving(spark, root), fraction, seed)
 
 
 def dst_repeated_hour_trades(spark, root):
