@@ -4,7 +4,6 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from brute_force import curate as brute_curate
 from conftest import data_dir, lines_df

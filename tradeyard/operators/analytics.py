@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeyard.functions.columns import DEFAULT_ZONE, ORDER_VALUE_FLOOR, notional, order_value
+from tradeyard.functions.columns import DEFAULT_ZONE, ORDER_VALUE_FLOOR, order_value
 
 MONEY = "decimal(38,4)"
 

@@ -25,7 +25,14 @@ from tradeyard.functions.columns import trade_file_date, utc_date
 from tradeyard.operators import analytics
 from tradeyard.operators.curate import Curation
 from tradeyard.operators.ledger import load_summary, objects_under, pending_files, record_loaded, trade_files
-from tradeyard.operators.merge import append_rows, key_violations, latest_per_key, merge_into, upsert
+from tradeyard.operators.merge import (
+    append_rows,
+    key_violations,
+    latest_per_key,
+    merge_into,
+    null_safe_differs,
+    upsert,
+)
 from tradeyard.plans.zone import LandingZone, last_file_wins
 from tradeyard.schemas import LEDGER_SCHEMA, PROCESSED_COLUMNS, PROCESSED_SCHEMA
 from tradeyard.sinks.stage import staged
@@ -35,7 +42,6 @@ SERVING = "trades"
 LEDGER = "etl_control"
 AUDIT = "load_audit"
 STAGING = "staging_trades"
-SUMMARY = "daily_symbol_summary"
 
 AUDIT_ROWS = {"FULL": ("FULL_LOAD", "FULL"), "INCREMENTAL": ("INCREMENTAL", "INCREMENTAL")}
 
@@ -124,10 +130,7 @@ def reconcile_serving_table(spark: SparkSession, root: str) -> DataFrame:
     cur = z.trades_current.alias("c")
     new = z.rebuilt.alias("n")
     joined = cur.join(new, F.col("c.trade_id") == F.col("n.trade_id"), "full_outer")
-    compare = [c for c in PROCESSED_COLUMNS if c != "trade_id"]
-    differs = F.lit(False)
-    for c in compare:
-        differs = differs | ~F.col(f"c.{c}").eqNullSafe(F.col(f"n.{c}"))
+    differs = null_safe_differs(cur, new, [c for c in PROCESSED_COLUMNS if c != "trade_id"])
     issue = (
         F.when(F.col("n.trade_id").isNull(), F.lit("only_current"))
         .when(F.col("c.trade_id").isNull(), F.lit("only_files"))
