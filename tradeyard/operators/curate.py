@@ -182,6 +182,22 @@ class Curation:
         """Curated rows with ``file_path``, ``line_no`` and the UTC time kept alongside."""
         first = Window.partitionBy("file_path", "trade_id").orderBy("line_no")
         kept = self.valid.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1)
+        return self._enrich(kept)
+
+    def latest_per_trade(self, order: list[Column], valid: DataFrame | None = None) -> DataFrame:
+        """One row per trade id across files: the first line of the file that ranks first under ``order``.
+
+        Equal to keeping each file's first line per trade id and then the
+        winning file's row, but planned as a single ``row_number() = 1`` over
+        ``trade_id`` (one shuffle instead of two): within the winning file the
+        smallest line number wins. ``valid`` may carry extra ordering columns.
+        """
+        lines = self.valid if valid is None else valid
+        w = Window.partitionBy("trade_id").orderBy(*order, F.col("line_no").asc())
+        kept = lines.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+        return self._enrich(kept)
+
+    def _enrich(self, kept: DataFrame) -> DataFrame:
         return kept.select(
             "file_path",
             "line_no",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradeyard.operators import events as ev
 from tradeyard.operators.ledger import is_trade_file_key, pending_files
 from tradeyard.operators.merge import upsert
-from tradeyard.plans.zone import LandingZone, last_file_wins
+from tradeyard.plans.zone import LandingZone, latest_of
 from tradeyard.schemas import PROCESSED_COLUMNS
 from tradeyard.sinks.stage import staged
 
@@ -72,7 +72,7 @@ def event_driven_load(spark: SparkSession, root: str) -> DataFrame:
     """Announced files not yet in the ledger, curated and upserted into the serving table."""
     z = LandingZone(spark, root)
     keys = pending_files(announced_trade_files(z), z.load_ledger)
-    updates = staged(last_file_wins(z.curation_of(keys).rows).select(*PROCESSED_COLUMNS), "updates")
+    updates = staged(latest_of(z.curation_of(keys)).select(*PROCESSED_COLUMNS), "updates")
     return upsert(z.trades_current, updates)
 
 
@@ -82,8 +82,6 @@ def event_order_load(spark: SparkSession, root: str) -> DataFrame:
     Per trade id the row of the file announced last (first event time, then
     key) wins over earlier files and over the current table.
     """
-    from tradeyard.operators.merge import latest_per_key
-
     z = LandingZone(spark, root)
     selected = ev.select_trade_file_events(z.object_events, match="any").filter(
         is_trade_file_key(F.col("object_key"))
@@ -91,6 +89,7 @@ def event_order_load(spark: SparkSession, root: str) -> DataFrame:
     files = pending_files(
         selected.join(z.landed_files.select("object_key"), "object_key", "left_semi"), z.load_ledger
     ).select(F.col("object_key").alias("file_path"), "first_event_time")
-    rows = z.curation_of(files.withColumnRenamed("file_path", "object_key")).rows.join(files, "file_path")
-    updates = latest_per_key(rows, ["trade_id"], [F.col("first_event_time").desc(), F.col("file_path").desc()])
+    c = z.curation_of(files.withColumnRenamed("file_path", "object_key"))
+    order = [F.col("first_event_time").desc(), F.col("file_path").desc()]
+    updates = c.latest_per_trade(order, c.valid.join(files, "file_path"))
     return upsert(z.trades_current, staged(updates.select(*PROCESSED_COLUMNS), "updates"))

@@ -33,7 +33,7 @@ from tradeyard.operators.merge import (
     null_safe_differs,
     upsert,
 )
-from tradeyard.plans.zone import LandingZone, last_file_wins
+from tradeyard.plans.zone import LandingZone, latest_of
 from tradeyard.schemas import LEDGER_SCHEMA, PROCESSED_COLUMNS, PROCESSED_SCHEMA
 from tradeyard.sinks.stage import staged
 from tradeyard.sinks.store import TableStore
@@ -65,14 +65,18 @@ def pending_trade_files(spark: SparkSession, root: str) -> DataFrame:
     return pending_files(z.trade_files, z.load_ledger).select("object_key", "size_bytes", "landed_at")
 
 
+def _pending(z: LandingZone) -> Curation:
+    return z.curation_of(pending_files(z.trade_files, z.load_ledger))
+
+
 def _pending_rows(z: LandingZone) -> DataFrame:
-    return z.curation_of(pending_files(z.trade_files, z.load_ledger)).rows
+    return _pending(z).rows
 
 
 def incremental_ledger_load(spark: SparkSession, root: str) -> DataFrame:
     """The serving table after upserting the curated rows of every pending file."""
     z = LandingZone(spark, root)
-    updates = staged(last_file_wins(_pending_rows(z)).select(*PROCESSED_COLUMNS), "updates")
+    updates = staged(latest_of(_pending(z)).select(*PROCESSED_COLUMNS), "updates")
     return upsert(z.trades_current, updates)
 
 
@@ -98,7 +102,7 @@ def _staging(z: LandingZone) -> DataFrame:
 def staged_merge_load(spark: SparkSession, root: str) -> DataFrame:
     """Merge the whole lake, reduced to the last file's row per trade id, into the serving table."""
     z = LandingZone(spark, root)
-    staging = staged(last_file_wins(_staging(z)).select(*PROCESSED_COLUMNS), "staging")
+    staging = staged(latest_of(z.curation).select(*PROCESSED_COLUMNS), "staging")
     return merge_into(z.trades_current, staging, check=False)
 
 
@@ -116,12 +120,11 @@ def processed_key_violations(spark: SparkSession, root: str) -> DataFrame:
 def replay_loads_in_arrival_order(spark: SparkSession, root: str) -> DataFrame:
     """Per trade id, the row of the last file to arrive (landing time, then key) that holds it."""
     z = LandingZone(spark, root)
-    rows = z.landed_rows.join(
-        z.trade_files.select(F.col("object_key").alias("file_path"), "landed_at"), "file_path"
-    )
-    return latest_per_key(rows, ["trade_id"], [F.col("landed_at").desc(), F.col("file_path").desc()]).select(
-        *PROCESSED_COLUMNS
-    )
+    c = z.curation_of(z.trade_files)
+    arrivals = z.trade_files.select(F.col("object_key").alias("file_path"), "landed_at")
+    valid = c.valid.join(arrivals, "file_path")
+    order = [F.col("landed_at").desc(), F.col("file_path").desc()]
+    return c.latest_per_trade(order, valid).select(*PROCESSED_COLUMNS)
 
 
 def reconcile_serving_table(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +157,7 @@ def refresh_daily_summary_after_load(spark: SparkSession, root: str) -> DataFram
     """
     z = LandingZone(spark, root)
     before = analytics.daily_symbol_summary(z.trades_current)
-    updates = staged(last_file_wins(_pending_rows(z)).select(*PROCESSED_COLUMNS), "updates")
+    updates = staged(latest_of(_pending(z)).select(*PROCESSED_COLUMNS), "updates")
     return refresh_summary(before, z.trades_current, updates)
 
 
@@ -232,8 +235,9 @@ def load_files(spark: SparkSession, lines: DataFrame, landed: DataFrame, store:
     ledger = store.read(LEDGER, LEDGER_SCHEMA)
     selected = files if is_full(load_type) else pending_files(files, ledger)
     selected_keys = selected.select(F.col("object_key").alias("file_path"))
-    rows = Curation(lines, only_files=selected_keys).rows
-    updates = last_file_wins(rows).select(*PROCESSED_COLUMNS)
+    curation = Curation(lines, only_files=selected_keys)
+    rows = curation.rows
+    updates = latest_of(curation).select(*PROCESSED_COLUMNS)
     summary = load_summary(selected, load_type).first()
     if is_full(load_type):
         store.replace(SERVING, updates)

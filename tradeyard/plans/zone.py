@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from tradeyard.operators.curate import Curation
 from tradeyard.operators.ledger import trade_files
-from tradeyard.operators.merge import latest_per_key
 from tradeyard.schemas import PROCESSED_COLUMNS
 from tradeyard.sources import tables
 
 
-def last_file_wins(rows: DataFrame) -> DataFrame:
-    """One row per trade id: the row of the file whose key sorts last (the file loaded last)."""
-    return latest_per_key(rows, ["trade_id"], [F.col("file_path").desc()])
+def latest_of(curation: Curation) -> DataFrame:
+    """Curated rows reduced to the file whose key sorts last per trade id, in one window."""
+    return curation.latest_per_trade([F.col("file_path").desc()])
 
 
 class LandingZone:
@@ -72,4 +71,4 @@ class LandingZone:
     @cached_property
     def rebuilt(self) -> DataFrame:
         """The serving table as a full rebuild from every landed trade file gives it."""
-        return last_file_wins(self.landed_rows).select(*PROCESSED_COLUMNS)
+        return latest_of(self.curation_of(self.trade_files)).select(*PROCESSED_COLUMNS)
