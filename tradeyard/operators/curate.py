@@ -139,17 +139,16 @@ class Curation:
         )
 
     @cached_property
-    def classified(self) -> DataFrame:
-        """Every data line of an accepted file with its parsed fields and rejection reason.
+    def verdicts(self) -> DataFrame:
+        """Every data line with its file's refusal reason and, for accepted files, its own verdict.
 
         Lines meet their file's row in a left outer join, so only the small
-        per-file side can be broadcast, and lines of refused files are dropped
-        above the join. The typed values leave through a one-row ``inline``
-        generator: filters on the verdict cannot be moved below a generator,
-        so each field is parsed exactly once per line.
+        per-file side can be broadcast. The typed values leave through a
+        one-row ``inline`` generator: filters on the verdict cannot be moved
+        below a generator, so each field is parsed exactly once per line.
         """
         files = self.files.withColumnRenamed("reason", "file_reason").drop("header_ok")
-        data = self.split_lines.join(files, "file_path", "left").filter(F.col("file_reason").isNull())
+        data = self.split_lines.join(files, "file_path", "left")
         raw = {name: F.element_at(F.col("fields"), F.col(f"pos_{name}")) for name in TRADE_FILE_FIELDS}
         parsed = F.struct(
             F.exists("fields", lambda f: f.isNull() | (f == "")).alias("has_empty"),
@@ -160,7 +159,7 @@ class Curation:
             parse_utc_timestamp(raw["timestamp"]).alias("timestamp_utc"),
         )
         data = data.select(
-            "file_path", "line_no", "line", "yyyymmdd", "wrong_count", F.inline(F.array(parsed))
+            "file_path", "line_no", "line", "yyyymmdd", "file_reason", "wrong_count", F.inline(F.array(parsed))
         )
         reason = (
             F.when(F.col("wrong_count"), F.lit("field_count"))
@@ -173,6 +172,11 @@ class Curation:
         )
         return data.withColumn("reason", reason).drop("wrong_count", "has_empty")
 
+    @cached_property
+    def classified(self) -> DataFrame:
+        """Every data line of an accepted file with its parsed fields and rejection reason."""
+        return self.verdicts.filter(F.col("file_reason").isNull()).drop("file_reason")
+
     @cached_property
     def valid(self) -> DataFrame:
         return self.classified.filter(F.col("reason").isNull())
@@ -248,30 +252,39 @@ class Curation:
 
     @cached_property
     def file_quality(self) -> DataFrame:
-        """Per file: data lines, curated rows, rejected and duplicate lines."""
-        per_file = self.classified.groupBy("file_path").agg(
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected_lines"),
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_lines"),
+        """Per file: data lines, curated rows, rejected and duplicate lines.
+
+        Counted from one pass over the line verdicts with two aggregations
+        that combine on the map side: distinct (file, trade id) pairs of
+        valid lines are the curated rows, so no ordering window is needed.
+        """
+        accepted = F.col("file_reason").isNull()
+        ok = accepted & F.col("reason").isNull()
+        per_key = self.verdicts.groupBy(
+            "file_path", F.when(ok, F.col("trade_id")).alias("tid"), ok.alias("ok")
+        ).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(accepted & F.col("reason").isNotNull(), 1)).alias("rej"),
         )
-        curated = self.rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("curated_rows"))
-        files = self.files.select("file_path", F.col("reason").isNull().alias("accepted"))
-        out = (
-            files.join(self.data_line_counts, "file_path")
-            .join(per_file, "file_path", "left")
-            .join(curated, "file_path", "left")
+        per_file = per_key.groupBy("file_path").agg(
+            F.sum("n").alias("data_lines"),
+            F.sum("rej").alias("rejected"),
+            F.sum(F.when(F.col("ok"), F.col("n"))).alias("valid_lines"),
+            F.count(F.when(F.col("ok"), 1)).alias("curated"),
         )
-        curated_rows = F.coalesce(F.col("curated_rows"), F.lit(0))
-        valid_lines = F.coalesce(F.col("valid_lines"), F.lit(0))
+        files = self.files.select("file_path", F.col("reason").isNull().alias("accepted"))
+        out = files.join(per_file, "file_path", "left")
+
+        def zero(c: str) -> Column:
+            return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
         return out.select(
             "file_path",
             "accepted",
-            F.col("data_lines").cast("bigint"),
-            F.when(F.col("accepted"), curated_rows).otherwise(0).cast("bigint").alias("curated_rows"),
-            F.when(F.col("accepted"), F.coalesce(F.col("rejected_lines"), F.lit(0)))
-            .otherwise(F.col("data_lines"))
-            .cast("bigint")
-            .alias("rejected_lines"),
-            F.when(F.col("accepted"), valid_lines - curated_rows).otherwise(0).cast("bigint").alias("duplicate_lines"),
+            zero("data_lines").alias("data_lines"),
+            F.when(F.col("accepted"), zero("curated")).otherwise(0).cast("bigint").alias("curated_rows"),
+            F.when(F.col("accepted"), zero("rejected")).otherwise(zero("data_lines")).cast("bigint").alias("rejected_lines"),
+            F.when(F.col("accepted"), zero("valid_lines") - zero("curated")).otherwise(0).cast("bigint").alias("duplicate_lines"),
         )
 
 
