@@ -104,3 +104,30 @@ def test_store_keeps_previous_version_until_complete(spark, scratch):
     assert not store.replace_version("t2", spark.range(1), 7) is False
     assert store.replace_version("t2", spark.range(2), 7) is False
     assert store.read("t2").count() == 1
+
+
+def test_ledger_loader_reads_only_pending_files(spark, scratch):
+    import os
+
+    from tradeyard.sources.files import raw_file_reader
+
+    raw = f"{scratch}/raw"
+
+    def put(key, lines):
+        path = os.path.join(raw, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write("".join(line + "\n" for line in lines))
+
+    put("yyyymmdd=20260401/a.csv", trade_file([(1, 10), (2, 20)]))
+    keys = ["raw/yyyymmdd=20260401/a.csv", "raw/yyyymmdd=20260402/gone.csv"]
+    store = TableStore(spark, f"{scratch}/tables")
+    reader = raw_file_reader(spark, raw)
+    assert loads.load_files(spark, reader, landed(spark, keys), store).first().files_processed == 2
+    assert prices(store) == [(1, 10), (2, 20)]
+    put("yyyymmdd=20260402/b.csv", trade_file([(2, 21)]))
+    keys.append("raw/yyyymmdd=20260402/b.csv")
+    loads.load_files(spark, reader, landed(spark, keys), store)
+    assert prices(store) == [(1, 10), (2, 21)]
+    assert loads.load_files(spark, reader, landed(spark, keys), store, "FULL").first().files_processed == 3
+    assert prices(store) == [(1, 10), (2, 21)]

@@ -224,17 +224,24 @@ def file_arrival_latency(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- writing jobs
 
 
-def load_files(spark: SparkSession, lines: DataFrame, landed: DataFrame, store: TableStore,
+def load_files(spark: SparkSession, lines, landed: DataFrame, store: TableStore,
                load_type: str = "INCREMENTAL") -> DataFrame:
     """Ledger loader run against ``store``; returns its one-row result (status, type, files).
 
     FULL rebuilds the table from every trade file; anything else upserts the
-    pending files. The table is written before the ledger.
+    pending files. The table is written before the ledger. ``lines`` is a lines
+    table or a reader ``keys -> lines``
+    (:func:`tradeyard.sources.files.raw_file_reader`); with a reader an
+    incremental load opens only its pending files, whose key list is the one
+    bounded list the driver holds.
     """
     files = trade_files(landed)
     ledger = store.read(LEDGER, LEDGER_SCHEMA)
     selected = files if is_full(load_type) else pending_files(files, ledger)
     selected_keys = selected.select(F.col("object_key").alias("file_path"))
+    if callable(lines):
+        keys = None if is_full(load_type) else [r.file_path for r in selected_keys.collect()]
+        lines = lines(keys)
     curation = Curation(lines, only_files=selected_keys)
     rows = curation.rows
     updates = latest_of(curation).select(*PROCESSED_COLUMNS)
