@@ -143,14 +143,18 @@ class Curation:
         """Every data line with its file's refusal reason and, for accepted files, its own verdict.
 
         Lines meet their file's row in a left outer join, so only the small
-        per-file side can be broadcast. The typed values leave through a
-        one-row ``inline`` generator: filters on the verdict cannot be moved
-        below a generator, so each field is parsed exactly once per line.
+        per-file side can be broadcast.
         """
         files = self.files.withColumnRenamed("reason", "file_reason").drop("header_ok")
         data = self.split_lines.join(files, "file_path", "left")
         raw = {name: F.element_at(F.col("fields"), F.col(f"pos_{name}")) for name in TRADE_FILE_FIELDS}
-        parsed = F.struct(
+        data = data.select(
+            "file_path",
+            "line_no",
+            "line",
+            "yyyymmdd",
+            "file_reason",
+            "wrong_count",
             F.exists("fields", lambda f: f.isNull() | (f == "")).alias("has_empty"),
             parse_long(raw["trade_id"]).alias("trade_id"),
             raw["symbol"].alias("xid"),
@@ -158,9 +162,6 @@ class Curation:
             parse_int(raw["quantity"]).alias("quantity"),
             parse_utc_timestamp(raw["timestamp"]).alias("timestamp_utc"),
         )
-        data = data.select(
-            "file_path", "line_no", "line", "yyyymmdd", "file_reason", "wrong_count", F.inline(F.array(parsed))
-        )
         reason = (
             F.when(F.col("wrong_count"), F.lit("field_count"))
             .when(F.col("has_empty"), F.lit("empty_field"))
@@ -183,10 +184,15 @@ class Curation:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """Curated rows with ``file_path``, ``line_no`` and the UTC time kept alongside."""
-        first = Window.partitionBy("file_path", "trade_id").orderBy("line_no")
-        kept = self.valid.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1)
-        return self._enrich(kept)
+        """Curated rows with ``file_path``, ``line_no`` and the UTC time kept alongside.
+
+        The window runs over every line of an accepted file with valid lines
+        ranked first, and the verdict is tested above it: a filter cannot be
+        moved below a window, so each line is parsed once, where the verdict is
+        computed, instead of again inside a pushed-down filter.
+        """
+        first = Window.partitionBy("file_path", "trade_id").orderBy(_invalid_last(), F.col("line_no"))
+        return self._enrich(_first_valid(self.classified, first))
 
     def latest_per_trade(self, order: list[Column], valid: DataFrame | None = None) -> DataFrame:
         """One row per trade id across files: the first line of the file that ranks first under ``order``.
@@ -194,12 +200,12 @@ class Curation:
         Equal to keeping each file's first line per trade id and then the
         winning file's row, but planned as a single ``row_number() = 1`` over
         ``trade_id`` (one shuffle instead of two): within the winning file the
-        smallest line number wins. ``valid`` may carry extra ordering columns.
+        smallest line number wins. ``valid`` (classified lines) may carry extra
+        ordering columns.
         """
-        lines = self.valid if valid is None else valid
-        w = Window.partitionBy("trade_id").orderBy(*order, F.col("line_no").asc())
-        kept = lines.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-        return self._enrich(kept)
+        lines = self.classified if valid is None else valid
+        w = Window.partitionBy("trade_id").orderBy(_invalid_last(), *order, F.col("line_no").asc())
+        return self._enrich(_first_valid(lines, w))
 
     def _enrich(self, kept: DataFrame) -> DataFrame:
         return kept.select(
@@ -288,6 +294,15 @@ class Curation:
         )
 
 
+def _invalid_last() -> Column:
+    return F.col("reason").isNotNull().asc()
+
+
+def _first_valid(lines: DataFrame, window: Window) -> DataFrame:
+    ranked = lines.withColumn("_rn", F.row_number().over(window))
+    return ranked.filter((F.col("_rn") == 1) & F.col("reason").isNull())
+
+
 def curate(lines: DataFrame, **kwargs) -> DataFrame:
     """Curated trade rows (lake columns) of a lines table."""
     return Curation(lines, **kwargs).processed

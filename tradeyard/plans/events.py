@@ -91,5 +91,5 @@ def event_order_load(spark: SparkSession, root: str) -> DataFrame:
     ).select(F.col("object_key").alias("file_path"), "first_event_time")
     c = z.curation_of(files.withColumnRenamed("file_path", "object_key"))
     order = [F.col("first_event_time").desc(), F.col("file_path").desc()]
-    updates = c.latest_per_trade(order, c.valid.join(files, "file_path"))
+    updates = c.latest_per_trade(order, c.classified.join(files, "file_path"))
     return upsert(z.trades_current, staged(updates.select(*PROCESSED_COLUMNS), "updates"))

@@ -122,7 +122,7 @@ def replay_loads_in_arrival_order(spark: SparkSession, root: str) -> DataFrame:
     z = LandingZone(spark, root)
     c = z.curation_of(z.trade_files)
     arrivals = z.trade_files.select(F.col("object_key").alias("file_path"), "landed_at")
-    valid = c.valid.join(arrivals, "file_path")
+    valid = c.classified.join(arrivals, "file_path")
     order = [F.col("landed_at").desc(), F.col("file_path").desc()]
     return c.latest_per_trade(order, valid).select(*PROCESSED_COLUMNS)
 
