@@ -139,8 +139,8 @@ class Curation:
         )
 
     @cached_property
-    def verdicts(self) -> DataFrame:
-        """Every data line with its file's refusal reason and, for accepted files, its own verdict.
+    def checked_lines(self) -> DataFrame:
+        """Every data line with its file's refusal reason and, for accepted files, the result of its own checks.
 
         Lines meet their file's row in a left outer join, so only the small
         per-file side can be broadcast.
@@ -176,7 +176,7 @@ class Curation:
     @cached_property
     def classified(self) -> DataFrame:
         """Every data line of an accepted file with its parsed fields and rejection reason."""
-        return self.verdicts.filter(F.col("file_reason").isNull()).drop("file_reason")
+        return self.checked_lines.filter(F.col("file_reason").isNull()).drop("file_reason")
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -187,8 +187,8 @@ class Curation:
         """Curated rows with ``file_path``, ``line_no`` and the UTC time kept alongside.
 
         The window runs over every line of an accepted file with valid lines
-        ranked first, and the verdict is tested above it: a filter cannot be
-        moved below a window, so each line is parsed once, where the verdict is
+        ranked first, and the check result is tested above it: a filter cannot be
+        moved below a window, so each line is parsed once, where the check result is
         computed, instead of again inside a pushed-down filter.
         """
         first = Window.partitionBy("file_path", "trade_id").orderBy(_invalid_last(), F.col("line_no"))
@@ -260,13 +260,13 @@ class Curation:
     def file_quality(self) -> DataFrame:
         """Per file: data lines, curated rows, rejected and duplicate lines.
 
-        Counted from one pass over the line verdicts with two aggregations
+        Counted from one pass over the checked lines with two aggregations
         that combine on the map side: distinct (file, trade id) pairs of
         valid lines are the curated rows, so no ordering window is needed.
         """
         accepted = F.col("file_reason").isNull()
         ok = accepted & F.col("reason").isNull()
-        per_key = self.verdicts.groupBy(
+        per_key = self.checked_lines.groupBy(
             "file_path", F.when(ok, F.col("trade_id")).alias("tid"), ok.alias("ok")
         ).agg(
             F.count(F.lit(1)).alias("n"),
