@@ -103,3 +103,15 @@ def test_every_statement_has_a_query():
         "ingest_new_trade_files", "stream_curate_trade_files", "stream_daily_symbol_totals",
         "stream_dedup_object_events",
     }
+
+
+def test_ledger_after_incremental_load(spark, zone):
+    root, con = zone
+    expected = {r[0]: r[1] for r in con.sql(sql.compose(loads.LEDGER_NAMES_AFTER_LOAD_SQL)).fetchall()}
+    got = {r.file_name: r.load_time for r in loads.ledger_after_incremental_load(spark, root).collect()}
+    assert set(got) == set(expected)
+    for name, load_time in expected.items():
+        if load_time is not None:
+            assert got[name] == load_time.replace(tzinfo=None)
+        else:
+            assert got[name] is not None

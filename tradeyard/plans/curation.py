@@ -66,14 +66,11 @@ class PathError(ValueError):
     """An input path that names no usable folder date."""
 
 
-def curate_one_file_job(spark: SparkSession, root: str, input_path: str, job_name: str = "curate",
-                        processed_root: str | None = None) -> DataFrame:
-    """The per-file job: curate the one file named by ``input_path``.
+def check_input_path(spark: SparkSession, input_path: str, job_name: str = "curate") -> str:
+    """Folder date of a per-file job's input path, or an error naming the path.
 
-    The folder date is the run of digits after ``yyyymmdd=`` in the path; a
-    path without it, or with digits that are no real date, fails before any
-    data is read, naming the path. A header-only or empty file succeeds with
-    no rows. With ``processed_root`` the rows are appended to the lake.
+    The date is the run of digits after ``yyyymmdd=``; a path without it, or
+    with digits that are no real date, fails before any data is read.
     """
     probe = F.lit(input_path)
     digits = spark.range(1).select(
@@ -83,14 +80,30 @@ def curate_one_file_job(spark: SparkSession, root: str, input_path: str, job_nam
         raise PathError(f"{job_name}: input path has no yyyymmdd= date folder: {input_path}")
     if not digits["ok"]:
         raise PathError(f"{job_name}: folder date {digits['d']} in {input_path} is not a calendar date")
-    date = digits["d"]
-    zone = LandingZone(spark, root)
-    lines = zone.raw_lines.filter(F.col("file_path") == input_path)
+    return digits["d"]
+
+
+def curate_lines_of_file(spark: SparkSession, lines: DataFrame, input_path: str,
+                         job_name: str = "curate") -> DataFrame:
+    """Curated rows of the one file ``input_path`` among ``lines``, dated by its path."""
+    date = check_input_path(spark, input_path, job_name)
 
     def this_file(path):
         return F.lit(date), F.lit(None).cast("string")
 
-    rows = Curation(lines, date_rule=this_file).processed
+    return Curation(lines.filter(F.col("file_path") == input_path), date_rule=this_file).processed
+
+
+def curate_one_file_job(spark: SparkSession, root: str, input_path: str, job_name: str = "curate",
+                        processed_root: str | None = None) -> DataFrame:
+    """The per-file job: curate the one file named by ``input_path``.
+
+    A path without a real ``yyyymmdd=`` date fails before any data is read,
+    naming the path. A header-only or empty file succeeds with no rows. With
+    ``processed_root`` the rows are appended to the lake.
+    """
+    lines = LandingZone(spark, root).raw_lines.filter(F.col("file_path") == input_path)
+    rows = curate_lines_of_file(spark, lines, input_path, job_name)
     if processed_root is not None and not lines.filter(F.col("line_no") > 1).isEmpty():
         write_processed(rows, processed_root)
     return rows

@@ -80,6 +80,18 @@ def incremental_ledger_load(spark: SparkSession, root: str) -> DataFrame:
     return upsert(z.trades_current, updates)
 
 
+# File names the ledger holds after an incremental load, with the load times
+# that are fixed (earlier entries keep theirs; new entries get the run's time).
+LEDGER_NAMES_AFTER_LOAD_SQL = """
+-- uses: curation
+SELECT file_name, load_time FROM load_ledger
+UNION ALL
+SELECT DISTINCT c.file_path AS file_name, CAST(NULL AS TIMESTAMPTZ) AS load_time
+FROM curated c
+WHERE c.file_path IN (SELECT object_key FROM trade_files WHERE object_key NOT IN (SELECT file_name FROM load_ledger))
+"""
+
+
 def ledger_after_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """The ledger plus every pending file that gave at least one curated row."""
     z = LandingZone(spark, root)

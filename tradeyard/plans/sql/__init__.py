@@ -20,7 +20,12 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    body = (HERE / f"{name}.sql").read_text().strip()
+    return compose((HERE / f"{name}.sql").read_text())
+
+
+def compose(body: str) -> str:
+    """A statement body, with the curation CTEs added when it is marked as using them."""
+    body = body.strip()
     if USES_CURATION not in body:
         return body if _starts_with_select(body) else f"WITH {body}"
     body = body.replace(USES_CURATION, "").strip()
