@@ -131,3 +131,13 @@ def test_ledger_loader_reads_only_pending_files(spark, scratch):
     assert prices(store) == [(1, 10), (2, 21)]
     assert loads.load_files(spark, reader, landed(spark, keys), store, "FULL").first().files_processed == 3
     assert prices(store) == [(1, 10), (2, 21)]
+
+
+def test_store_ignores_a_half_written_version(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("t", spark.range(2))
+    # A crashed writer leaves a version folder without its _SUCCESS marker.
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{scratch}/t/version-99999999999999999999"
+    )
+    assert store.read("t").count() == 2
