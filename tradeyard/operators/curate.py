@@ -178,6 +178,19 @@ class Curation:
         """Every data line of an accepted file with its parsed fields and rejection reason."""
         return self.checked_lines.filter(F.col("file_reason").isNull()).drop("file_reason")
 
+    def with_staged_checks(self, purpose: str = "checked-lines") -> "Curation":
+        """The same curation with its checked lines written once to the shared folder.
+
+        For jobs that derive several outputs (lake rows and quarantine) from
+        one set of lines: the lines are parsed and checked once, and every
+        output reads the staged, column-pruned table.
+        """
+        from tradeyard.sinks.stage import staged
+
+        twin = Curation(self.lines, self.date_rule, self.zone, self.floor, self.only_files)
+        twin.__dict__["classified"] = staged(self.classified, purpose)
+        return twin
+
     @cached_property
     def valid(self) -> DataFrame:
         return self.classified.filter(F.col("reason").isNull())

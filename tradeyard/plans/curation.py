@@ -23,8 +23,12 @@ def curate_trade_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Data lines of accepted files that yield no curated row, with the first failing check."""
-    return LandingZone(spark, root).curation.quarantine
+    """Data lines of accepted files that yield no curated row, with the first failing check.
+
+    Rejected lines, duplicates and the curated rows they are told apart from
+    all come from the checked lines, so those are staged once.
+    """
+    return LandingZone(spark, root).curation.with_staged_checks().quarantine
 
 
 def refused_trade_files(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +43,7 @@ def trade_file_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def rejection_reasons_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of quarantined lines per rejection reason."""
-    c = LandingZone(spark, root).curation
+    c = LandingZone(spark, root).curation.with_staged_checks()
     return (
         c.quarantine.join(c.accepted_files.select("file_path", "yyyymmdd"), "file_path")
         .groupBy("yyyymmdd", "reason")
@@ -51,12 +55,15 @@ def run_curation(spark: SparkSession, lines: DataFrame, processed_root: str, qua
                  **curation_args) -> bool:
     """Curate a lines table: append the rows to the lake and the rejected lines to the quarantine.
 
+    The lines are parsed and checked once (staged in the shared folder); both
+    outputs read the staged checks.
+
     Returns False, writing nothing, when the input has no data lines (empty
     or header-only files); the run still succeeds.
     """
     if lines.filter(F.col("line_no") > 1).isEmpty():
         return False
-    c = Curation(lines, **curation_args)
+    c = Curation(lines, **curation_args).with_staged_checks()
     write_processed(c.processed, processed_root)
     write_quarantine(c.quarantine, quarantine_root)
     return True
