@@ -47,6 +47,7 @@ QUERIES = {
     "duplicate_file_content": loads.duplicate_file_content,
     "ledger_reconciliation": loads.ledger_reconciliation,
     "file_arrival_latency": loads.file_arrival_latency,
+    "daily_landing_volume": loads.daily_landing_volume,
     "daily_symbol_summary": reports.daily_symbol_summary,
     "floor_impact_by_day": reports.floor_impact_by_day,
     "late_trade_report": reports.late_trade_report,

@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from tradeyard.functions.columns import trade_file_date, utc_date
 from tradeyard.operators import analytics
 from tradeyard.operators.curate import Curation
-from tradeyard.operators.ledger import load_summary, objects_under, pending_files, record_loaded, trade_files
+from tradeyard.operators.ledger import (
+    is_trade_file_key,
+    load_summary,
+    objects_under,
+    pending_files,
+    record_loaded,
+    trade_files,
+)
 from tradeyard.operators.merge import (
     append_rows,
     key_violations,
@@ -287,3 +294,23 @@ def load_staged(spark: SparkSession, processed_root: str, store: TableStore,
     )
     store.append(AUDIT, audit)
     return spark.createDataFrame([("SUCCESS", load_type)], "status string, load_type string")
+
+
+def daily_landing_volume(spark: SparkSession, root: str, late_days: int = 2) -> DataFrame:
+    """Per UTC landing date: objects and bytes landed, trade files, late trade files, empty objects.
+
+    An operational view of the landing bucket: a drop in trade files or a rise
+    in late or empty ones shows a producer problem before the loads do.
+    """
+    landed = LandingZone(spark, root).landed_files
+    trade = is_trade_file_key(F.col("object_key"))
+    folder = F.to_date(trade_file_date(F.col("object_key")), "yyyyMMdd")
+    day = utc_date("landed_at")
+    late = trade & (F.datediff(day, folder) >= late_days)
+    return landed.groupBy(day.alias("landed_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("objects"),
+        F.sum("size_bytes").cast("bigint").alias("bytes"),
+        F.count(F.when(trade, 1)).cast("bigint").alias("trade_files"),
+        F.count(F.when(late, 1)).cast("bigint").alias("late_trade_files"),
+        F.count(F.when(F.col("size_bytes") == 0, 1)).cast("bigint").alias("empty_objects"),
+    )
