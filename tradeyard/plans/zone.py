@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tradeyard.operators.curate import Curation
 from tradeyard.operators.ledger import trade_files
 from tradeyard.schemas import PROCESSED_COLUMNS
+from tradeyard.session import apply_plan_settings
 from tradeyard.sources import tables
 
 
@@ -26,6 +27,7 @@ def latest_of(curation: Curation) -> DataFrame:
 
 class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
+        apply_plan_settings(spark)
         self.spark = spark
         self.root = root
 

@@ -48,6 +48,22 @@ def build_session(app_name: str = "tradeyard", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
+# Runtime SQL settings the plans depend on for skew safety. They change how
+# Spark partitions work, never what a query returns, so the jobs apply them to
+# whatever session they are given.
+PLAN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
+}
+
+
+def apply_plan_settings(spark: SparkSession) -> None:
+    for key, value in PLAN_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
