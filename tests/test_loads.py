@@ -141,3 +141,21 @@ def test_store_ignores_a_half_written_version(spark, scratch):
         f"{scratch}/t/version-99999999999999999999"
     )
     assert store.read("t").count() == 2
+
+
+def test_crash_between_table_and_ledger_repeats_an_idempotent_upsert(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    files = {"raw/yyyymmdd=20260401/a.csv": trade_file([(1, 10), (2, 20)])}
+    lines, land = lines_df(spark, files), landed(spark, list(files))
+    real_append = TableStore.append
+
+    def crash(self, name, rows, schema=None):
+        raise RuntimeError("stopped before the ledger write")
+
+    monkeypatch.setattr(TableStore, "append", crash)
+    with pytest.raises(RuntimeError):
+        loads.load_files(spark, lines, land, store)
+    assert prices(store) == [(1, 10), (2, 20)] and ledger_names(store) == []
+    monkeypatch.setattr(TableStore, "append", real_append)
+    assert loads.load_files(spark, lines, land, store).first().files_processed == 1
+    assert prices(store) == [(1, 10), (2, 20)] and ledger_names(store) == list(files)
