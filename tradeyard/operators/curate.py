@@ -15,10 +15,11 @@ that form). The plan:
    checked field by field. A rejected line keeps the first failing check as its
    reason.
 3. **Rows.** Per file and trade id the first valid line (smallest line number)
-   becomes the curated row. ``row_number() = 1`` is planned as a two-stage
-   group limit, so repeated copies of a line are thinned before the shuffle.
-   Valid lines that lose are quarantined as duplicates. Different files are
-   never merged: repeats across files are the loaders' business.
+   becomes the curated row: a ``row_number() = 1`` window ranks valid lines
+   first and is planned as a two-stage group limit, so repeated copies of a
+   line are thinned before the shuffle. Valid lines that lose are quarantined
+   as duplicates. Different files are never merged: repeats across files are
+   the loaders' business.
 
 Everything is JVM-side Spark SQL; no Python runs per row.
 """
@@ -45,6 +46,7 @@ from tradeyard.schemas import (
     PROCESSED_COLUMNS,
     TRADE_FILE_FIELDS,
 )
+from tradeyard.sinks.stage import staged
 from tradeyard.sources.tables import spread
 
 _SORTED_FIELDS = sorted(TRADE_FILE_FIELDS)
@@ -185,8 +187,6 @@ class Curation:
         one set of lines: the lines are parsed and checked once, and every
         output reads the staged, column-pruned table.
         """
-        from tradeyard.sinks.stage import staged
-
         twin = Curation(self.lines, self.date_rule, self.zone, self.floor, self.only_files)
         twin.__dict__["classified"] = staged(self.classified, purpose)
         return twin
