@@ -7,9 +7,9 @@ from the New York wall-clock column. Money is summed exactly in decimals.
 Skew: one symbol may carry a large share of all trades. Aggregations are safe
 (partial aggregation runs before the shuffle). Per-symbol ordered computations
 over *all* of a symbol's trades (running volume, previous-trade price) are
-planned in two phases: trades are first processed inside ``(symbol, hour)``
+planned in two phases: trades are first processed inside ``(symbol, minute)``
 buckets, then a small per-bucket table carries totals across buckets, so no task
-ever has to sort one symbol's whole history.
+ever has to sort one symbol's whole history (or one symbol-day).
 """
 
 from __future__ import annotations
@@ -115,18 +115,19 @@ def symbol_rolling_notional(trades: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def _hour_bucket() -> Column:
-    return F.date_trunc("hour", "timestamp_eastern").cast("timestamp_ntz")
+def _time_bucket() -> Column:
+    """The minute of a trade: the unit that splits one symbol's history across tasks."""
+    return F.date_trunc("minute", "timestamp_eastern").cast("timestamp_ntz")
 
 
 def symbol_cumulative_volume(trades: DataFrame) -> DataFrame:
     """Running quantity per symbol in (time, trade id) order, in two phases.
 
-    Phase 1 sums each (symbol, hour) bucket and turns the bucket sums into an
+    Phase 1 sums each (symbol, minute) bucket and turns the bucket sums into an
     offset per bucket with a window over the small bucket table. Phase 2 runs
     the running sum inside each bucket and adds the offset.
     """
-    t = trades.filter(F.col("quantity").isNotNull()).withColumn("_bucket", _hour_bucket())
+    t = trades.filter(F.col("quantity").isNotNull()).withColumn("_bucket", _time_bucket())
     buckets = t.groupBy("xid", "_bucket").agg(F.sum(F.col("quantity").cast("bigint")).alias("_sum"))
     before = Window.partitionBy("xid").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.select(
@@ -144,11 +145,11 @@ def symbol_cumulative_volume(trades: DataFrame) -> DataFrame:
 def price_jumps(trades: DataFrame, threshold: str = "0.10") -> DataFrame:
     """Trades whose price moved more than ``threshold`` from the symbol's previous trade, in two phases.
 
-    Inside each (symbol, hour) bucket the previous price comes from ``lag``; the
+    Inside each (symbol, minute) bucket the previous price comes from ``lag``; the
     first trade of a bucket takes the last price of the symbol's previous
     non-empty bucket, found on the small per-bucket table.
     """
-    t = trades.filter(F.col("price").isNotNull()).withColumn("_bucket", _hour_bucket())
+    t = trades.filter(F.col("price").isNotNull()).withColumn("_bucket", _time_bucket())
     order = F.struct(F.col("timestamp_eastern"), F.col("trade_id"))
     buckets = t.groupBy("xid", "_bucket").agg(F.max_by("price", order).alias("_last"))
     prev_bucket = Window.partitionBy("xid").orderBy("_bucket")
@@ -176,13 +177,31 @@ def large_trade_outliers(trades: DataFrame, factor: int = 20) -> DataFrame:
 
 
 def trade_gaps(trades: DataFrame) -> DataFrame:
-    """Longest gap in seconds between consecutive trades per symbol and trade date."""
-    t = trades.select("xid", trade_date().alias("trade_date"), "timestamp_eastern")
-    w = Window.partitionBy("xid", "trade_date").orderBy("timestamp_eastern")
-    secs = F.timestamp_diff("MICROSECOND", F.lag("timestamp_eastern").over(w), F.col("timestamp_eastern"))
-    gaps = t.withColumn("_gap", secs)
-    return gaps.groupBy("xid", "trade_date").agg(
-        (F.max("_gap") / F.lit(1_000_000.0)).alias("max_gap_seconds"), F.count(F.lit(1)).alias("_n")
+    """Longest gap in seconds between consecutive trades per symbol and trade date, in two phases.
+
+    Inside each (symbol, minute) bucket the gaps come from ``lag``; between
+    buckets, the gap runs from the last trade of the previous non-empty bucket
+    of the same day to the first trade of the next, found on the small
+    per-bucket table. A hot symbol-day is thus never sorted in one task.
+    """
+    t = trades.select("xid", trade_date().alias("trade_date"), "timestamp_eastern").withColumn(
+        "_bucket", _time_bucket()
+    )
+    inside = Window.partitionBy("xid", "trade_date", "_bucket").orderBy("timestamp_eastern")
+    gaps = t.withColumn(
+        "_gap", F.timestamp_diff("MICROSECOND", F.lag("timestamp_eastern").over(inside), F.col("timestamp_eastern"))
+    )
+    buckets = gaps.groupBy("xid", "trade_date", "_bucket").agg(
+        F.max("_gap").alias("_inner"),
+        F.min("timestamp_eastern").alias("_first"),
+        F.max("timestamp_eastern").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    across = Window.partitionBy("xid", "trade_date").orderBy("_bucket")
+    between = F.timestamp_diff("MICROSECOND", F.lag("_last").over(across), F.col("_first"))
+    per_bucket = buckets.select("xid", "trade_date", "_n", F.greatest("_inner", between).alias("_gap"))
+    return per_bucket.groupBy("xid", "trade_date").agg(
+        (F.max("_gap") / F.lit(1_000_000.0)).alias("max_gap_seconds"), F.sum("_n").alias("_n")
     ).filter(F.col("_n") >= 2).drop("_n")
 
 
