@@ -78,3 +78,19 @@ def test_repeated_autumn_hour(spark):
     )
     flagged = [r.t for r in df.filter(an.repeated_hour(F.col("t"))).collect()]
     assert sorted(flagged) == [dt.datetime(2025, 11, 2, 1, 0), dt.datetime(2025, 11, 2, 1, 59, 59), dt.datetime(2026, 11, 1, 1, 30)]
+
+
+def test_exact_median_equals_the_sorting_median(spark):
+    serving = zone(spark).rebuilt
+    t = serving.filter(F.col("price").isNotNull() & F.col("quantity").isNotNull()).select(
+        "xid", F.to_date("timestamp_eastern").alias("d"), (F.col("price") * F.col("quantity")).cast("decimal(38,4)").alias("v")
+    )
+    got = {(r.xid, r.d): r.median for r in an.exact_median(t, ["xid", "d"], "v", buckets=4).collect()}
+    exp = {(r.xid, r.d): float(r.m) for r in t.groupBy("xid", "d").agg(F.median("v").alias("m")).collect()}
+    assert got.keys() == exp.keys()
+    assert all(abs(got[k] - exp[k]) <= 1e-6 * max(1.0, abs(exp[k])) for k in exp)
+    # A hot group with repeats, odd and even counts (made-up values).
+    rows = [("A", i % 7) for i in range(1001)] + [("B", v) for v in [5, 1, 3, 9]] + [("C", 4)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r.g: r.median for r in an.exact_median(df, ["g"], "v", buckets=3).collect()}
+    assert got == {"A": 3.0, "B": 4.0, "C": 4.0}

@@ -163,12 +163,55 @@ def price_jumps(trades: DataFrame, threshold: str = "0.10") -> DataFrame:
     )
 
 
+def exact_median(df: DataFrame, keys: list[str], value: str, buckets: int = 100) -> DataFrame:
+    """Exact median of ``value`` per ``keys`` (mean of the two middle values for an even count).
+
+    Skew-safe: no group is ever held whole. Values are first counted per
+    (group, value), which collapses repeats on the map side; a small quantile
+    sketch per group then cuts each group's values into about ``buckets``
+    ranges; cumulative counts over that small bucket table locate the two
+    middle ranks; only the one or two ranges that hold them are ordered exactly.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    sketch = counts.groupBy(*keys).agg(
+        F.percentile_approx(value, fractions, 10 * buckets).alias("_bounds"), F.sum("_c").alias("_n")
+    )
+    located = counts.join(sketch, keys).withColumn(
+        "_b", F.size(F.filter("_bounds", lambda x: x < F.col(value)))
+    )
+    per_bucket = located.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_start", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
+    # Middle ranks (1-based): equal for an odd count.
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+    wanted = per_bucket.filter(
+        ((k1 > F.col("_start")) & (k1 <= F.col("_start") + F.col("_bc")))
+        | ((k2 > F.col("_start")) & (k2 <= F.col("_start") + F.col("_bc")))
+    ).select(*keys, "_b", "_start", "_n")
+    inside = located.join(wanted, [*keys, "_b"]).drop(located["_n"])
+    upto = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("_hi", F.col("_start") + F.sum("_c").over(upto)).withColumn(
+        "_lo", F.col("_hi") - F.col("_c") + 1
+    )
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+    hits = ranked.select(
+        *keys,
+        F.when((k1 >= F.col("_lo")) & (k1 <= F.col("_hi")), F.col(value)).alias("_v1"),
+        F.when((k2 >= F.col("_lo")) & (k2 <= F.col("_hi")), F.col(value)).alias("_v2"),
+    )
+    agg = hits.groupBy(*keys).agg(F.max("_v1").alias("_v1"), F.max("_v2").alias("_v2"))
+    return agg.select(*keys, ((F.col("_v1").cast("double") + F.col("_v2").cast("double")) / 2).alias("median"))
+
+
 def large_trade_outliers(trades: DataFrame, factor: int = 20) -> DataFrame:
     """Trades whose notional exceeds ``factor`` times the exact median of the symbol's day."""
     t = _priced(trades).select(
         "trade_id", "xid", trade_date().alias("trade_date"), exact_notional().cast(MONEY).alias("notional")
     )
-    medians = t.groupBy("xid", "trade_date").agg(F.median("notional").cast("double").alias("day_median"))
+    medians = exact_median(t, ["xid", "trade_date"], "notional").withColumnRenamed("median", "day_median")
     return (
         t.join(medians, ["xid", "trade_date"])
         .filter((F.col("day_median") > 0) & (F.col("notional").cast("double") > F.lit(factor) * F.col("day_median")))
