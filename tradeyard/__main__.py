@@ -39,8 +39,13 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("--processed-root", required=True)
     one.add_argument("--mode", default="", help="recorded in the output only")
 
-    for name in ("curate", "backfill", "ingest"):
-        c = sub.add_parser(name)
+    helps = {
+        "curate": "curate every file of a raw folder into the lake and the quarantine",
+        "backfill": "curate historic folders whose names contain a date",
+        "ingest": "curate only files not taken by an earlier run (checkpointed)",
+    }
+    for name, text in helps.items():
+        c = sub.add_parser(name, help=text)
         c.add_argument("--raw-root", required=True)
         c.add_argument("--processed-root", required=True)
         c.add_argument("--quarantine-root", required=True)
