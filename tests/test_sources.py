@@ -89,3 +89,15 @@ def test_adhoc_views_answer_like_the_dataframes(spark):
     lake = {r.xid: r.n for r in z.curation.processed.groupBy("xid").agg(F.count("*").alias("n")).collect()}
     serving = {r.xid: r.n for r in z.trades_current.groupBy("xid").agg(F.count("*").alias("n")).collect()}
     assert got == {x: (lake.get(x, 0), serving.get(x, 0)) for x in set(lake) | set(serving)}
+
+
+def test_spread_only_when_a_scan_has_fewer_splits_than_cores(spark, scratch):
+    from tradeyard.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, cores * 2)
+    assert spread(many, "id") is many
+    spark.range(0, 1000, 1, 1).write.parquet(f"{scratch}/one")
+    few = spark.read.parquet(f"{scratch}/one")
+    spread_out = spread(few, "id")
+    assert spread_out.rdd.getNumPartitions() == cores and spread_out.count() == 1000
