@@ -97,3 +97,10 @@ def test_dated_folders_and_landing_keys(spark):
     assert one(spark, landing_key(F.lit("C:\\in\\yyyymmdd=20260401\\a.csv"), "C:\\in")) == (
         "raw/yyyymmdd=20260401/a.csv"
     )
+
+
+def test_header_names_ignore_quotes_spaces_case_and_bom(spark):
+    from tradeyard.functions import csv_header_names
+
+    names = one(spark, csv_header_names(F.lit('﻿ "Trade_ID" , Symbol,PRICE,quantity ,"timestamp"')))
+    assert names == ["trade_id", "symbol", "price", "quantity", "timestamp"]
