@@ -32,7 +32,7 @@ from tradeyard.llm.components import components
 from tradeyard.llm.words import mix, split_words, text_slices, word_hashes
 from tradeyard.sinks.stage import staged
 
-GROUPS = 32
+GROUPS = 128
 TILE = 2048
 HUBS = 8
 COMMON = 100_000  # n-grams known to be common, at most; any others count as rare
@@ -181,6 +181,25 @@ def tile_pairs(points: np.ndarray, left: np.ndarray, right: np.ndarray, percent:
     return np.concatenate(found)
 
 
+def _boxes(placed: DataFrame) -> DataFrame:
+    """For each tile the largest count in every group and the smallest set size."""
+
+    def box(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, 2):
+            points = _points(group)
+            yield pa.RecordBatch.from_arrays(
+                [group["file"][:1].combine_chunks(), group["tile"][:1].combine_chunks(), _lists([points.max(0)], np.int32), pa.array([int(points.sum(1).min())])],
+                ["file", "tile", "top", "low"],
+            )
+
+    rows = placed.select("file", "tile", "counts").repartition("file", "tile").sortWithinPartitions("file", "tile")
+    return rows.mapInArrow(box, "file long, tile long, top array<int>, low long")
+
+
+def _points(group: pa.Table) -> np.ndarray:
+    return group["counts"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
+
+
 def _candidates(filed: DataFrame, percent: int, hubs: bool) -> DataFrame:
     """Pairs of unconnected nodes, filed together, whose count vectors may overlap enough.
 
@@ -189,27 +208,27 @@ def _candidates(filed: DataFrame, percent: int, hubs: bool) -> DataFrame:
     """
     order = Window.partitionBy("file").orderBy(F.xxhash64("node"), "node")
     placed = filed.withColumn("place", F.row_number().over(order) - 1).withColumn("tile", F.floor(F.col("place") / TILE))
+    several = placed.where("tile > 0").select("file", F.col("tile").alias("other")).distinct()
     if hubs:
-        first = placed.where(f"place < {HUBS}").withColumn("side", F.lit(0))
-        tiles = placed.where("tile > 0").select("file", "tile").distinct()
-        repeated = first.drop("tile").join(tiles, "file")  # the hubs go to every further tile of a large file
-        work = placed.withColumn("side", (F.col("place") >= HUBS).cast("int")).unionByName(repeated)
-        work = work.withColumn("other", F.col("tile"))
+        within = placed.withColumn("side", (F.col("place") >= HUBS).cast("int"))
+        between = placed.where(f"place < {HUBS}").withColumn("side", F.lit(0)).join(several, "file").withColumn("tile", F.col("other"))
     else:
-        top = placed.groupBy("file", "tile").agg(F.array(*[F.max(F.col("counts")[k]) for k in range(GROUPS)]).alias("top"), F.min(F.aggregate("counts", F.lit(0), lambda x, y: x + y)).alias("low"))
-        a, b = top.select("file", "tile", "top", "low"), top.selectExpr("file", "tile other", "top top2", "low low2")
+        within = placed.withColumn("side", F.lit(0))
+        boxes = _boxes(placed.join(several.select("file").distinct(), "file", "left_semi"))
         bound = "aggregate(zip_with(top, top2, (x, y) -> least(x, y)), 0, (x, y) -> x + y)"
-        near = a.join(b, "file").where("tile <= other").where(f"{bound} * {100 + percent} >= {percent} * (low + low2)").select("file", "tile", "other")
-        work = placed.join(near, ["file", "tile"]).withColumn("side", F.lit(0)).unionByName(
-            placed.withColumnRenamed("tile", "other").join(near.where("tile < other"), ["file", "other"]).withColumn("side", F.lit(1))
+        near = boxes.join(boxes.selectExpr("file", "tile other", "top top2", "low low2"), "file").where("tile < other")
+        near = near.where(f"{bound} * {100 + percent} >= {percent} * (low + low2)").select("file", "tile", "other")
+        between = placed.join(near, ["file", "tile"]).withColumn("side", F.lit(0)).unionByName(
+            placed.withColumnRenamed("tile", "other").join(near, ["file", "other"]).withColumn("side", F.lit(1))
         )
+    work = within.withColumn("other", F.col("tile")).unionByName(between)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, 3):
             side, node, root = (group.column(k).to_numpy() for k in ("side", "node", "root"))
             if (root == root[0]).all():
                 continue
-            points = group["counts"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
+            points = _points(group)
             left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
             pairs = np.concatenate([tile_pairs(points, left, right, percent), *([tile_pairs(points, left, left, percent)] if hubs or not len(right) else [])])
             a, b = node[pairs[:, 0]], node[pairs[:, 1]]
@@ -255,27 +274,32 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     profiles = _profiles(documents, size, percent)
     filed = profiles.where("n > 0").select(F.explode("files").alias("file"), "node")
     shared = staged(filed.repartition("file").sortWithinPartitions("file", "node").mapInArrow(_shared, "file long, node long"), "shared")
+    # n-grams of one passage file the same nodes together again and again: keep one file of each kind
+    kinds = shared.groupBy("file").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+    shared = shared.join(kinds.groupBy("held", "x", "y").agg(F.min("file").alias("file")).select("file"), "file", "left_semi")
     nodes = profiles.join(shared.select("node").distinct(), "node", "left_semi")
     nodes = staged(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")), "nodes")
+    filed = staged(shared.join(nodes.select("node", "counts"), "node"), "filed")
 
     def grams(texts: pa.Array) -> pa.Array:
         return _lists([_signed(x) for x in ngram_sets(texts, size)], np.int64)
 
-    kept = documents.select("doc_id", "text").join(nodes.select("doc_id", "node"), "doc_id")
-    sets = staged(kept.select("node", F.arrow_udf(grams, "array<long>").asNondeterministic()("text").alias("grams")), "sets")
-
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that reach the threshold on their whole sets, which are made for their texts only."""
+        pairs = staged(pairs, "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
+        texts = documents.select("doc_id", "text").join(wanted, "doc_id")
+        sets = staged(texts.select("node", F.arrow_udf(grams, "array<long>").asNondeterministic()("text").alias("grams")), "sets")
         a, b = sets.selectExpr("node a", "grams x"), sets.selectExpr("node b", "grams y")
-        both = "size(array_intersect(x, y))"
-        return pairs.join(a, "a").join(b, "b").where(f"{both} * {100 + percent} >= {percent} * (size(x) + size(y))").select("a", "b")
+        enough = f"size(array_intersect(x, y)) * {100 + percent} >= {percent} * (size(x) + size(y))"
+        return staged(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "verified")
 
-    filed = shared.join(nodes.select("node", "counts"), "node").withColumn("root", F.col("node"))
-    links = staged(verified(_candidates(filed, percent, hubs=True)), "verified")
+    links = verified(_candidates(filed.withColumn("root", F.col("node")), percent, hubs=True))
     roots = components(links)
-    rooted = shared.join(nodes.select("node", "counts"), "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    large = rooted.groupBy("file").agg(F.count("*").alias("held"), F.min("root").alias("low"), F.max("root").alias("high"))
-    open_files = large.where(f"held > {HUBS + 1} and low <> high").select("file")
-    rest = staged(verified(_candidates(rooted.join(open_files, "file", "left_semi"), percent, hubs=False)), "verified")
+    rooted = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = rooted.groupBy("file").agg(F.count("*").alias("held"), F.min("root").alias("low"), F.max("root").alias("high"))
+    rooted = rooted.join(apart.where(f"held > {HUBS + 1} and low <> high").select("file"), "file", "left_semi")
+    rest = verified(_candidates(rooted, percent, hubs=False))
     if not rest.isEmpty():
         roots = components(links.union(rest))
 
