@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeyard.llm.components import components
+from tradeyard.llm.components import components, sorted_groups
 from tradeyard.llm.words import mix, split_words, text_slices, word_hashes
 from tradeyard.sinks.stage import staged
 
@@ -185,7 +185,7 @@ def _boxes(placed: DataFrame) -> DataFrame:
     """For each tile the largest count in every group and the smallest set size."""
 
     def box(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, 2):
+        for group in sorted_groups(batches, 2):
             points = _points(group)
             yield pa.RecordBatch.from_arrays(
                 [group["file"][:1].combine_chunks(), group["tile"][:1].combine_chunks(), _lists([points.max(0)], np.int32), pa.array([int(points.sum(1).min())])],
@@ -224,7 +224,7 @@ def _candidates(filed: DataFrame, percent: int, hubs: bool) -> DataFrame:
     work = within.withColumn("other", F.col("tile")).unionByName(between)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, 3):
+        for group in sorted_groups(batches, 3):
             side, node, root = (group.column(k).to_numpy() for k in ("side", "node", "root"))
             if (root == root[0]).all():
                 continue
@@ -241,25 +241,6 @@ def _candidates(filed: DataFrame, percent: int, hubs: bool) -> DataFrame:
     return rows.mapInArrow(search, "a long, b long").distinct()
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Split batches sorted by their first ``keys`` columns into one table per key."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        key = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in range(keys)], 1)
-        cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1), len(key)]
-        for start, stop in zip(cuts[:-1], cuts[1:]):
-            if held and last != tuple(key[start]):
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, stop - start))
-            last = tuple(key[start])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by links of Jaccard similarity ``percent`` / 100 or more.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard.llm import contamination, jaccard, language, packing, toxicity
+from tradeyard.llm import contamination, forest, html, jaccard, language, packing, toxicity, wordpiece
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,3 +36,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 % or more."""
     return jaccard.jaccard_components(table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html.extract_pages(table(spark, root, "pages"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and word-piece tokens of every document."""
+    return wordpiece.count_tokens(table(spark, root, "documents"))
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return forest.link_vectors(table(spark, root, "embeddings"))
