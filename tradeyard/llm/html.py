@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeyard.sinks.stage import staged
+
 SAMPLED_PAGES = 12  # pages per host that its wrapper is learned from
 MAX_DEPTH = 40  # levels that are aligned; text further down belongs to its ancestor there
 
@@ -212,7 +214,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
     named = pages.where("html is not null").select("page_id", host.alias("host"))
     chosen = named.withColumn("place", F.row_number().over(order)).where(f"place <= {SAMPLED_PAGES}").drop("place")
-    sample = pages.select("page_id", "html").join(chosen.distinct(), "page_id")
+    # staged tables have a known size: while they are small, the pages stay in place
+    sample = pages.select("page_id", "html").join(staged(chosen.distinct(), "sample"), "page_id")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_text_groups(batches):
@@ -220,7 +223,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([group[0]]), pa.array([tags], pa.list_(pa.string())), pa.array([fixed], pa.list_(pa.string()))], ["host", "tags", "fixed"])
 
     ordered = sample.select("host", "html").repartition("host").sortWithinPartitions("host", "html")
-    wrappers = ordered.mapInArrow(learn, "host string, tags array<string>, fixed array<string>")
+    wrappers = staged(ordered.mapInArrow(learn, "host string, tags array<string>, fixed array<string>"), "wrappers")
 
     def read(html: pa.Array, tags: pa.Array, fixed: pa.Array) -> pa.Array:
         return pa.array([extract(h.as_py(), t.as_py() or [], f.as_py() or []) for h, t, f in zip(html, tags, fixed)], pa.string())
