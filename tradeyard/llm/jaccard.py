@@ -73,6 +73,13 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def node_of(grams: np.ndarray) -> np.uint64:
+    """One number for a set: equal sets have the same."""
+    if not len(grams):
+        return np.uint64(0)
+    return np.bitwise_xor.reduce(mix(grams + np.uint64(len(grams)))) ^ mix(np.add.reduce(grams, keepdims=True))[0]
+
+
 def common_ngrams(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common n-grams (sorted hashes) and their counts.
 
@@ -106,7 +113,7 @@ def _profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
         nodes, sizes, counts, files = [], [], [], []
         for own in ngram_sets(texts, size):
             n = len(own)
-            nodes.append(np.bitwise_xor.reduce(mix(own + np.uint64(n))) ^ mix(np.add.reduce(own, keepdims=True))[0] if n else np.uint64(0))
+            nodes.append(node_of(own))
             sizes.append(n)
             counts.append(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS))
             if len(grams) and n:
@@ -263,14 +270,18 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     filed = staged(shared.join(nodes.select("node", "counts"), "node"), "filed")
 
     def grams(texts: pa.Array) -> pa.Array:
-        return _lists([_signed(x) for x in ngram_sets(texts, size)], np.int64)
+        sets = list(ngram_sets(texts, size))
+        ids = _signed(np.array([node_of(x) for x in sets], np.uint64))
+        return pa.StructArray.from_arrays([pa.array(ids), _lists([_signed(x) for x in sets], np.int64)], ["node", "grams"])
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that reach the threshold on their whole sets, which are made for their texts only."""
         pairs = staged(pairs, "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-        texts = documents.select("doc_id", "text").join(wanted, "doc_id")
-        sets = staged(texts.select("node", F.arrow_udf(grams, "array<long>").asNondeterministic()("text").alias("grams")), "sets")
+        wanted = staged(wanted.select("doc_id").sort("doc_id"), "wanted")  # of known size, so that texts stay in place while it is small
+        texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+        made = F.arrow_udf(grams, "node long, grams array<long>").asNondeterministic()
+        sets = staged(texts.select(made("text").alias("made")).select("made.*"), "sets")
         a, b = sets.selectExpr("node a", "grams x"), sets.selectExpr("node b", "grams y")
         enough = f"size(array_intersect(x, y)) * {100 + percent} >= {percent} * (size(x) + size(y))"
         return staged(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "verified")
@@ -292,7 +303,8 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """One document of each group of linked documents: the one with the smallest ``doc_id``."""
+    """One document of each group of linked documents, the one with the smallest
+    ``doc_id``; all columns unchanged. Rows that repeat the ``doc_id`` of a kept one stay."""
     groups = jaccard_components(documents)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*[f"`{c}`" for c in documents.columns])
+    dropped = staged(groups.where("doc_id <> component_id").select("doc_id").distinct().sort("doc_id"), "dropped")
+    return documents.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
