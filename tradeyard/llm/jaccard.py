@@ -269,22 +269,32 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     nodes = staged(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")), "nodes")
     filed = staged(shared.join(nodes.select("node", "counts"), "node"), "filed")
 
-    def grams(texts: pa.Array) -> pa.Array:
-        sets = list(ngram_sets(texts, size))
-        ids = _signed(np.array([node_of(x) for x in sets], np.uint64))
-        return pa.StructArray.from_arrays([pa.array(ids), _lists([_signed(x) for x in sets], np.int64)], ["node", "grams"])
+    def sets_of(pairs: DataFrame, part: int) -> DataFrame:
+        """``node``, ``n`` and the n-grams of the texts that the pairs name: one in ``part`` of them by hash."""
+
+        def grams(texts: pa.Array) -> pa.Array:
+            sets = list(ngram_sets(texts, size))
+            ids = _signed(np.array([node_of(x) for x in sets], np.uint64))
+            kept = [_signed(x[x < np.uint64((1 << 64) // part - 1)] if part > 1 else x) for x in sets]
+            return pa.StructArray.from_arrays([pa.array(ids), pa.array(list(map(len, sets)), pa.int64()), _lists(kept, np.int64)], ["node", "n", "grams"])
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the threshold on their whole sets, which are made for their texts only."""
-        pairs = staged(pairs, "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
         wanted = staged(wanted.select("doc_id").sort("doc_id"), "wanted")  # of known size, so that texts stay in place while it is small
         texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-        made = F.arrow_udf(grams, "node long, grams array<long>").asNondeterministic()
-        sets = staged(texts.select(made("text").alias("made")).select("made.*"), "sets")
-        a, b = sets.selectExpr("node a", "grams x"), sets.selectExpr("node b", "grams y")
-        enough = f"size(array_intersect(x, y)) * {100 + percent} >= {percent} * (size(x) + size(y))"
-        return staged(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "verified")
+        made = F.arrow_udf(grams, "node long, n long, grams array<long>").asNondeterministic()
+        return staged(texts.select(made("text").alias("made")).select("made.*"), "sets")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that reach the threshold. An eighth of each set, compared exactly, with all
+        the rest taken as common, rules out unrelated texts of any length; whole sets decide."""
+        pairs = staged(pairs, "pairs")
+        for part in (8, 1):
+            sets = sets_of(pairs, part)
+            a, b = sets.selectExpr("node a", "n n1", "grams x"), sets.selectExpr("node b", "n n2", "grams y")
+            overlap = "size(array_intersect(x, y)) + least(n1 - size(x), n2 - size(y))"
+            enough = f"({overlap}) * {100 + percent} >= {percent} * (n1 + n2)"
+            pairs = staged(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "verified")
+        return pairs
 
     links = verified(_candidates(filed.withColumn("root", F.col("node")), percent, hubs=True))
     roots = components(links)
