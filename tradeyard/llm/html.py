@@ -38,10 +38,13 @@ SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "aside", "parent", "children")
+    """An element; ``kind`` is its tag with its class and id, without numbers."""
 
-    def __init__(self, tag: str, aside: bool, parent: Node | None) -> None:
+    __slots__ = ("tag", "kind", "aside", "parent", "children")
+
+    def __init__(self, tag: str, words: str, aside: bool, parent: Node | None) -> None:
         self.tag, self.aside, self.parent, self.children = tag, aside, parent, []
+        self.kind = f"{tag} {re.sub(r'[0-9]+', '', words)}".strip() if tag in REGIONS else tag
 
 
 class TreeBuilder(HTMLParser):
@@ -49,7 +52,7 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.open = Node("html", False, None)
+        self.root = self.open = Node("html", "", False, None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and self.open is self.root:
@@ -62,7 +65,7 @@ class TreeBuilder(HTMLParser):
         words = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         inside = {"article", "main"} & {n.tag for n in self.path()}
         aside = tag in ASIDE or tag in HIDDEN or (tag == "header" and not inside) or bool(tag not in ("body", "article", "main") and ASIDE_WORDS.search(words))
-        node = Node(tag, aside, self.open)
+        node = Node(tag, words, aside, self.open)
         self.open.children.append(node)
         if tag not in VOID:
             self.open = node
@@ -118,28 +121,28 @@ def blocks(node: Node) -> list[str]:
 
 
 class Shape:
-    """A tree of element runs: neighbouring elements of one tag are one repeated record."""
+    """A tree of element runs: neighbouring elements of one kind are one repeated record."""
 
-    __slots__ = ("tag", "children", "texts")
+    __slots__ = ("tag", "kind", "children", "texts")
 
-    def __init__(self, tag: str, nodes: list[Node], depth: int = 0) -> None:
-        self.tag = tag
+    def __init__(self, nodes: list[Node], depth: int = 0) -> None:
+        self.tag, self.kind = nodes[0].tag, nodes[0].kind
         self.texts = [blocks(n) for n in nodes]
         self.children: list[Shape] = []
         if len(nodes) == 1 and depth < MAX_DEPTH:
             run: list[Node] = []
             for child in [c for c in nodes[0].children if isinstance(c, Node) and not c.aside]:
-                if run and run[0].tag != child.tag:
-                    self.children.append(Shape(run[0].tag, run, depth + 1))
+                if run and run[0].kind != child.kind:
+                    self.children.append(Shape(run, depth + 1))
                     run = []
                 run.append(child)
             if run:
-                self.children.append(Shape(run[0].tag, run, depth + 1))
+                self.children.append(Shape(run, depth + 1))
 
 
 def match(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
     """Simple tree matching: the largest set of node pairs that keeps parents and order."""
-    if a.tag != b.tag:
+    if a.kind != b.kind:
         return 0, []
     table = [[(0, [])] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
     for i, x in enumerate(a.children, 1):
@@ -154,7 +157,7 @@ def match(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
 def induce(pages: list[str]) -> tuple[list[int], list[str]]:
     """The wrapper of pages that share a layout: the path to the main region as places
     among element runs, and the texts that the template repeats inside it."""
-    shapes = [Shape("html", [parse(page)]) for page in pages]
+    shapes = [Shape([parse(page)]) for page in pages]
     first = shapes[0]
     aligned: dict[int, list[Shape]] = {}
     for other in shapes[1:]:
@@ -177,24 +180,25 @@ def induce(pages: list[str]) -> tuple[list[int], list[str]]:
         path.append(-place)
         region = region.children[-place]
     fixed = []
-    peers = aligned.get(id(region), [])
-    if len({str(s.texts) for s in [region, *peers]}) > 3:  # else equal text may be a copied page
-        for child in region.children:
-            seen = aligned.get(id(child), [])
-            if len(seen) == len(peers) and all(s.texts == child.texts for s in seen):
-                fixed.extend(text for part in child.texts for text in part)
-    tags, shape = [], first
+    pages_texts = [[text for part in s.texts for text in part] for s in [region, *aligned.get(id(region), [])]]
+    if len(set(map(tuple, pages_texts))) >= 6:  # fewer may agree because pages are copied
+        for place in (0, -1):  # what the template puts before and after the content
+            while all(pages_texts) and len({texts[place] for texts in pages_texts}) == 1:
+                fixed.append(pages_texts[0][place])
+                for texts in pages_texts:
+                    texts.pop(place)
+    kinds, shape = [], first
     for place in path:
         shape = shape.children[place]
-        tags.append(shape.tag)
-    return tags, fixed
+        kinds.append(shape.kind)
+    return kinds, fixed
 
 
-def extract(html: str | None, tags: list[str], fixed: list[str]) -> str:
+def extract(html: str | None, kinds: list[str], fixed: list[str]) -> str:
     """The page's text in the wrapper's region; the whole body where the page lacks it."""
     node = root = parse(html)
-    for tag in tags:
-        inner = [c for c in node.children if isinstance(c, Node) and c.tag == tag and not c.aside]
+    for kind in kinds:
+        inner = [c for c in node.children if isinstance(c, Node) and c.kind == kind and not c.aside]
         if not inner:
             node = root
             break
@@ -219,16 +223,16 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_text_groups(batches):
-            tags, fixed = induce(group[1][:SAMPLED_PAGES])
-            yield pa.RecordBatch.from_arrays([pa.array([group[0]]), pa.array([tags], pa.list_(pa.string())), pa.array([fixed], pa.list_(pa.string()))], ["host", "tags", "fixed"])
+            kinds, fixed = induce(group[1][:SAMPLED_PAGES])
+            yield pa.RecordBatch.from_arrays([pa.array([group[0]]), pa.array([kinds], pa.list_(pa.string())), pa.array([fixed], pa.list_(pa.string()))], ["host", "kinds", "fixed"])
 
     ordered = sample.select("host", "html").repartition("host").sortWithinPartitions("host", "html")
-    wrappers = staged(ordered.mapInArrow(learn, "host string, tags array<string>, fixed array<string>"), "wrappers")
+    wrappers = staged(ordered.mapInArrow(learn, "host string, kinds array<string>, fixed array<string>"), "wrappers")
 
-    def read(html: pa.Array, tags: pa.Array, fixed: pa.Array) -> pa.Array:
-        return pa.array([extract(h.as_py(), t.as_py() or [], f.as_py() or []) for h, t, f in zip(html, tags, fixed)], pa.string())
+    def read(html: pa.Array, kinds: pa.Array, fixed: pa.Array) -> pa.Array:
+        return pa.array([extract(h.as_py(), t.as_py() or [], f.as_py() or []) for h, t, f in zip(html, kinds, fixed)], pa.string())
 
-    text = F.arrow_udf(read, "string").asNondeterministic()("html", "tags", "fixed")
+    text = F.arrow_udf(read, "string").asNondeterministic()("html", "kinds", "fixed")
     told = pages.select("page_id", "url", "html", host.alias("host")).join(wrappers, "host", "left")
     return told.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 

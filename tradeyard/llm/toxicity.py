@@ -9,7 +9,7 @@ a score is a sum of word scores: each distinct word is scored once per slice.
 Defined results: a null, empty or white-space text scores as a document without
 any feature (the model's intercept). Labels other than 0 and 1, null labels and
 labels without a document are not learned from. Without any usable label of
-both kinds every score is 0. Repeated label rows count as often as they occur.
+both kinds every score is practically 0. Repeated label rows count as often as they occur.
 """
 
 from __future__ import annotations

@@ -54,14 +54,15 @@ class Words:
 def split_words(texts: pa.Array, ascii_only: bool = False) -> Words:
     """Split lower-cased texts at white space. ``ascii_only`` folds A-Z only and
     splits at the six ASCII white-space characters only."""
+    # trimmed first: splitting reads past the end of texts that close with several white-space characters
     if ascii_only:
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
     else:
-        lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+        lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     flat = lists.flatten()
     full = pc.binary_length(flat).to_numpy(zero_copy_only=False) > 0
-    if not full.all():  # white space at either end gives empty words
+    if not full.all():  # an empty text gives one empty word
         owners = np.repeat(np.arange(len(lengths)), lengths)
         lengths = np.bincount(owners[full], minlength=len(lengths))
         flat = flat.filter(pa.array(full))
