@@ -45,13 +45,13 @@ def test_distinct_estimates_and_heavy_hitters(spark):
 
 def test_stratified_sample_is_reproducible_and_covers_every_symbol(spark):
     serving = zone(spark).rebuilt
-    a = an.stratified_sample(serving, 0.01, 7)
-    b = an.stratified_sample(serving.repartition(3), 0.01, 7)
+    a = an.stratified_sample(serving)
+    b = an.stratified_sample(serving.repartition(3))
     assert sorted(r.trade_id for r in a.collect()) == sorted(r.trade_id for r in b.collect())
     n = {r.xid: r["count"] for r in serving.groupBy("xid").count().collect()}
     k = {r.xid: r["count"] for r in a.groupBy("xid").count().collect()}
     assert set(k) == set(n)
-    assert all(abs(k[x] - 0.01 * n[x]) <= 4 * math.sqrt(0.01 * n[x]) + 1 for x in n)
+    assert all(abs(k[x] - 0.01 * n[x]) <= 1 for x in n)
     assert a.count() == a.select("trade_id").distinct().count()
 
 

@@ -104,3 +104,10 @@ def test_header_names_ignore_quotes_spaces_case_and_bom(spark):
 
     names = one(spark, csv_header_names(F.lit('﻿ "Trade_ID" , Symbol,PRICE,quantity ,"timestamp"')))
     assert names == ["trade_id", "symbol", "price", "quantity", "timestamp"]
+
+
+def test_very_wide_lines_have_the_wrong_field_count(spark):
+    from tradeyard.functions.columns import split_csv_line
+
+    rows = spark.createDataFrame([("," * 25_000,), ("1,2,3,4,5",)], "line string").select(split_csv_line("line", 5).alias("p"))
+    assert [r.p.bad is None for r in rows.collect()] == [False, True]

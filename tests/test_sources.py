@@ -91,13 +91,10 @@ def test_adhoc_views_answer_like_the_dataframes(spark):
     assert got == {x: (lake.get(x, 0), serving.get(x, 0)) for x in set(lake) | set(serving)}
 
 
-def test_spread_only_when_a_scan_has_fewer_splits_than_cores(spark, scratch):
-    from tradeyard.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert spread(many, "id") is many
-    spark.range(0, 1000, 1, 1).write.parquet(f"{scratch}/one")
-    few = spark.read.parquet(f"{scratch}/one")
-    spread_out = spread(few, "id")
-    assert spread_out.rdd.getNumPartitions() == cores and spread_out.count() == 1000
+def test_file_names_keep_plus_signs_and_spaces(spark, scratch):
+    from tradeyard.sources.files import read_raw_files
+
+    for name in ("a+b.csv", "c d.csv"):
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as file:
+            file.write("x\n")
+    assert {r.file_path for r in read_raw_files(spark, scratch).collect()} == {"raw/a+b.csv", "raw/c d.csv"}

@@ -120,8 +120,11 @@ def split_csv_line(line: Column | str, n_fields: int) -> Column:
     Empty fields come back as null or as an empty string.
     """
     fields = ", ".join(f"f{i} STRING" for i in range(1, n_fields + 1))
+    text = _col(line)
+    # The CSV parser ends the job at 20,480 fields; such a line only needs to be known as too wide.
+    wide = (F.length(text) > 20_000) & (F.length(text) - F.length(F.replace(text, F.lit(","))) > 20_000)
     return F.from_csv(
-        _col(line),
+        F.when(wide, F.lit("," * (n_fields + 1))).otherwise(text),
         f"{fields}, bad STRING",
         {
             "mode": "PERMISSIVE",

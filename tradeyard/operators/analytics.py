@@ -290,19 +290,23 @@ def heavy_hitters(rows: DataFrame, min_share: float = 0.05) -> DataFrame:
 
 def stratified_sample(trades: DataFrame, fraction: float = 0.01, seed: int = 42,
                       stratum: str = "xid", key: str = "trade_id") -> DataFrame:
-    """Reproducible Bernoulli sample by a hash of (seed, key), plus one row for any stratum left empty.
+    """Reproducible sample of ``fraction`` of each stratum's rows, rounded, and one row at least.
 
-    Each row's uniform draw is a hash of the seed and its key, so the sample does
-    not depend on partitioning. Per stratum the row with the smallest draw is
-    found with a partially aggregated ``min``, which stays cheap for a hot
-    stratum; it is added only when the stratum drew nothing.
+    A row's draw is a hash of the seed and its key, so the sample does not depend
+    on partitioning; the smallest draws are taken. Counts per range of draws tell
+    which ranges are taken whole and which one in part, so only that one is
+    ranked, never a whole stratum. Rows without a stratum form one of their own.
     """
-    bits = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    t = trades.withColumn("_u", bits.cast("double") / F.lit(float(2**63)))
-    picked = t.filter(F.col("_u") < fraction)
-    firsts = t.groupBy(stratum).agg(F.min(F.struct("_u", key)).alias("_m")).filter(F.col("_m._u") >= fraction)
-    extra = t.join(firsts.select(stratum, F.col("_m").getField(key).alias(key)), [stratum, key], "left_semi")
-    return picked.unionByName(extra).drop("_u")
+    draw = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    t = trades.withColumn("_u", draw).withColumn("_range", F.shiftright("_u", 51)).withColumn("_s", F.coalesce(stratum, F.lit("")))
+    ranges = t.groupBy("_s", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy("_s")
+    before = F.coalesce(F.sum("_n").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wanted = F.greatest(F.lit(1), F.round(F.sum("_n").over(whole) * fraction))
+    taken = ranges.select("_s", "_range", (wanted - before).alias("_take")).filter(F.col("_take") > 0)
+    rank = F.row_number().over(Window.partitionBy("_s", "_range").orderBy("_u", key))
+    ranked = t.join(taken, ["_s", "_range"]).withColumn("_rank", rank)
+    return ranked.filter(F.col("_rank") <= F.col("_take")).select(*trades.columns)
 
 
 def repeated_hour(ts: Column, zone: str = DEFAULT_ZONE) -> Column:

@@ -47,7 +47,6 @@ from tradeyard.schemas import (
     TRADE_FILE_FIELDS,
 )
 from tradeyard.sinks.stage import staged
-from tradeyard.sources.tables import spread
 
 _SORTED_FIELDS = sorted(TRADE_FILE_FIELDS)
 
@@ -105,12 +104,14 @@ class Curation:
         if self.only_files is not None:
             headers = headers.join(self.only_files.select("file_path"), "file_path", "left_semi")
         pos = header_positions(F.col("line"))
-        return headers.select(
+        files = headers.select(
             "file_path",
             date.alias("yyyymmdd"),
             *[c.alias(n) for n, c in pos.items()],
             F.coalesce(path_reason, F.when(~pos["header_ok"], F.lit("bad_header"))).alias("reason"),
         )
+        # Written first, its size is known when the join is planned, so the raw text stays in place while it is small.
+        return staged(files, "files")
 
     @cached_property
     def accepted_files(self) -> DataFrame:
@@ -122,14 +123,11 @@ class Curation:
 
         With ``only_files`` the lines are first semi-joined with those keys (a
         small table, broadcast by adaptive execution when its size allows).
-        Parsing is CPU-bound, so a scan with fewer splits than cores is spread
-        over all cores first (see :func:`~tradeyard.sources.tables.spread`).
         """
         n = len(TRADE_FILE_FIELDS)
         lines = self.lines.filter(F.col("line_no") > 1)
         if self.only_files is not None:
             lines = lines.join(self.only_files.select("file_path"), "file_path", "left_semi")
-        lines = spread(lines, "file_path", "line_no")
         parsed = lines.select("file_path", "line_no", "line", split_csv_line(F.col("line"), n).alias("p"))
         fields = F.array(*[F.col(f"p.f{i}") for i in range(1, n + 1)])
         return parsed.select(

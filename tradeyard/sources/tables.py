@@ -21,20 +21,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread a scan over all cores when it yields fewer splits than the session has cores.
-
-    Parsing landed text is CPU-bound; a table stored as a few large row groups
-    would otherwise be parsed by a few tasks. A scan that already has at least
-    one split per core (any large table on a cluster) is left as it is, so no
-    shuffle is added where parallelism is already there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_lines").select("file_path", "line_no", "line")
 
