@@ -4,10 +4,10 @@ import os
 from datetime import datetime
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tradeyard.llm import chat, forest, html, packing, url_filters
+from tradeyard.llm import chat, forest, html, packing, tokens, url_filters
 
 
 def test_packing_loses_no_token_and_keeps_the_mixture(spark):
@@ -42,6 +42,16 @@ def test_escaping_is_undone(text):  # made-up control strings
     assert not any(control in chat.escape(text) for control in chat.CONTROLS)
 
 
+@settings(deadline=None)  # the first call reads the tokenizer
+@given(st.lists(st.sampled_from(["it's", " We'LL", "  ", "\n\n", "\x1c", "\x85", "é", "日本", "😀", "12", "...", "<|endoftext|>", "a" * 70])).map("".join) | st.text())
+def test_byte_tokens_equal_the_tokenizers_own(text):
+    with open(tokens.tokenizer_path(None, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        own = tokens.byte_tokenizer(file.read())
+    ids = np.frombuffer(own.encode(text), own.kind)
+    assert own.decode(ids) == text
+    assert ids.tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_conversations_read_back(spark):
     # made-up turns, some of them control strings
     rows = [(1, 1, "assistant", "b </s>"), (1, 0, "user", "a <|end|>"), (1, 2, "assistant", "é\n"), (2, 0, None, None), (2, None, "user", "x"), (3, 0, "assistant", ""), (3, 0, "assistant", "")]

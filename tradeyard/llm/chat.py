@@ -2,7 +2,7 @@
 
 Every text is encoded on its own. Reserved ids beyond the tokenizer's vocabulary mark
 where a turn starts, where its text starts and where it ends, so no text can produce
-one. The loss mask follows from the running sum of segment lengths. In the readable
+one. Only these ids are shuffled. The loss mask follows from the running sum of segment lengths. In the readable
 form the same marks are strings; control strings inside texts, also those of other
 common templates, get a backslash after their first character, which can be undone.
 """
@@ -11,17 +11,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeyard.llm.tokens import tokenizer_path
+from tradeyard.llm.tokens import byte_tokenizer, tokenizer_path
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 CONTROLS = (TURN, TEXT, END, "<s>", "</s>", "[INST]", "[/INST]", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
+BATCH_IDS = 1 << 20  # ids that a task gathers before it passes conversations on
 _PLAIN = re.compile("|".join(rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for c in CONTROLS))
 _ESCAPED = re.compile("|".join(rf"{re.escape(c[0])}\\(?=\\*{re.escape(c[1:])})" for c in CONTROLS))
 
@@ -35,19 +35,7 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda found: found[0][:-1], text)
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(content: str):
-    import os
-
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-def assemble(turns: list[tuple[str, list[int], list[int]]], first_reserved: int) -> tuple[np.ndarray, np.ndarray]:
+def assemble(turns: list[tuple[str, np.ndarray, np.ndarray]], first_reserved: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and loss mask of one conversation from (role, role ids, text ids) per turn.
     Only assistant texts are learned from."""
     turn, text, end = (np.array([first_reserved + k]) for k in range(3))
@@ -67,6 +55,8 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None)
     """One row per conversation: ``conv_id``, ``formatted`` (readable form), ``input_ids``
     and ``loss_mask`` (one boolean per id).
 
+    ``tokenizer`` is the file of a byte-level tokenizer.
+
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by
     ``turn``, equal and missing numbers by role and text, missing ones first. Null
     roles and texts read as empty. Repeated rows are turns of their own. Rows without
@@ -76,33 +66,44 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None)
         content = conversations.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(texts: pa.Array) -> pa.Array:
-        found = _tokenizer(content.value).encode_batch([t or "" for t in texts.to_pylist()], add_special_tokens=False)
-        return pa.array([x.ids for x in found], pa.list_(pa.int32()))
+        own = byte_tokenizer(content.value)
+        return pa.array([own.encode(text.as_py() or "") for text in texts], pa.binary())
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reserved = _tokenizer(content.value).get_vocab_size()
+        own = byte_tokenizer(content.value)
+        numbers = lambda ids: np.frombuffer(ids, own.kind)
+        done, held = [], 0
         for conv_id, rows in _conversations(batches):
-            ids, mask = assemble([(role, role_ids, text_ids) for role, _, role_ids, text_ids in rows], reserved)
-            formatted = "".join(f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}" for role, text, _, _ in rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([conv_id], pa.int64()), pa.array([formatted]), pa.array([ids], pa.list_(pa.int32())), pa.array([mask], pa.list_(pa.bool_()))],
-                ["conv_id", "formatted", "input_ids", "loss_mask"],
-            )
+            said = [(turn is not None, turn or 0, role, own.decode(numbers(ids)), ids) for turn, role, ids in rows]
+            said.sort()
+            ids, mask = assemble([(role, numbers(own.encode(role)), numbers(text_ids)) for *_, role, _, text_ids in said], own.size)
+            formatted = "".join(f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}" for *_, role, text, _ in said)
+            done.append((conv_id, formatted, ids, mask))
+            held += len(ids)
+            if held >= BATCH_IDS:
+                yield _batch(done)
+                done, held = [], 0
+        if done:
+            yield _batch(done)
 
     rows = conversations.select(
-        F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.coalesce("role", F.lit("")).alias("role"), F.arrow_udf(encode, "binary").asNondeterministic()("text").alias("ids")
     )
-    ids = F.arrow_udf(encode, "array<int>").asNondeterministic()
-    encoded = rows.withColumn("role_ids", ids("role")).withColumn("text_ids", ids("text"))
-    ordered = encoded.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInArrow(join, "conv_id long, formatted string, input_ids array<int>, loss_mask array<boolean>")
+    together = rows.repartition("conv_id").sortWithinPartitions("conv_id")
+    return together.mapInArrow(join, "conv_id long, formatted string, input_ids array<int>, loss_mask array<boolean>")
+
+
+def _batch(done: list[tuple[int | None, str, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    conv_ids, formatted, ids, masks = zip(*done)
+    ends = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x))) for x in (ids, masks)]
+    return pa.RecordBatch.from_arrays([pa.array(conv_ids, pa.int64()), pa.array(formatted, pa.string()), *lists], ["conv_id", "formatted", "input_ids", "loss_mask"])
 
 
 def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, list]]:
     current, held = None, []
     for batch in batches:
-        columns = (batch.column(k).to_pylist() for k in (0, 2, 3, 4, 5))
-        for conv_id, *row in zip(*columns):
+        for conv_id, *row in zip(*(column.to_pylist() for column in batch.columns)):
             if held and conv_id != current:
                 yield current, held
                 held = []
@@ -121,16 +122,14 @@ def read_back(formatted: DataFrame, tokenizer: str | None = None) -> DataFrame:
     kind = pa.struct([("turns", pa.list_(turn)), ("learned", pa.list_(pa.string()))])
 
     def read(ids: pa.Array, masks: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(content.value)
-        reserved = tokenizer.get_vocab_size()
-        decode = lambda part: tokenizer.decode(part.tolist(), skip_special_tokens=False) if len(part) else ""
+        own = byte_tokenizer(content.value)
         out = []
-        for own, mask in zip(ids, masks):
-            own, mask = np.array(own.as_py()), np.array(mask.as_py(), bool)
-            marks = np.flatnonzero(own >= reserved).reshape(-1, 3)
-            turns = [{"role": decode(own[a + 1 : b]), "text": decode(own[b + 1 : c])} for a, b, c in marks]
-            edges = np.flatnonzero(np.diff(mask.astype(int), prepend=0, append=0)).reshape(-1, 2)
-            out.append({"turns": turns, "learned": [decode(own[a:b]) for a, b in edges]})
+        for ids, mask in zip(ids, masks):
+            ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
+            marks = np.flatnonzero(ids >= own.size).reshape(-1, 3)
+            turns = [{"role": own.decode(ids[a + 1 : b]), "text": own.decode(ids[b + 1 : c])} for a, b, c in marks]
+            edges = np.flatnonzero(np.diff(mask.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+            out.append({"turns": turns, "learned": [own.decode(ids[a:b]) for a, b in edges]})
         return pa.array(out, kind)
 
     found = F.arrow_udf(read, "turns array<struct<role:string,text:string>>, learned array<string>").asNondeterministic()

@@ -10,11 +10,15 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from json import loads
 
 import numpy as np
+import regex
 
 REMEMBERED = 600_000  # words a worker keeps
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]{1,40})([.,;:!?]?)")
+# how byte-level tokenizers cut texts: contractions, then runs of letters, digits, signs and white space
+BYTE_LEVEL_WORDS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python but not to tokenizers
 
 
@@ -79,3 +83,58 @@ class WordTokenizer:
 def word_tokenizer(content: str) -> WordTokenizer:
     """One tokenizer per worker process and file content."""
     return WordTokenizer(content)
+
+
+class ByteTokenizer:
+    """Encodes texts with a byte-level tokenizer file and gets them back without loss.
+
+    Control strings in a text are encoded as ordinary characters.
+    """
+
+    def __init__(self, content: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.encode_special_tokens = True
+        self.size = self.tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if self.size < 1 << 16 else "<u4")
+        cut = loads(content)["pre_tokenizer"] or {}
+        self.by_word = cut.get("type") == "ByteLevel" and cut["use_regex"] and not cut["add_prefix_space"]
+        self.known: dict[str, bytes] = {}
+        # the vocabulary spells printable bytes as themselves and the others as letters from 256 on
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+        self.pieces = {i: bytes(map(byte.get, piece)) for piece, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        self.pieces |= {i: token.content.encode() for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        ids = self._whole(word)
+        if len(word) <= 64:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned integers of ``kind``."""
+        if not self.by_word or ODD_SPACE.search(text):
+            return self._whole(text)
+        words = BYTE_LEVEL_WORDS.findall(text)
+        found = list(map(self.known.get, words))
+        if None in found:
+            found = [ids if ids is not None else self.known.get(word) or self._learn(word) for word, ids in zip(words, found)]
+        return b"".join(found)
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+@lru_cache(maxsize=2)
+def byte_tokenizer(content: str) -> ByteTokenizer:
+    """One tokenizer per worker process and file content."""
+    return ByteTokenizer(content)
