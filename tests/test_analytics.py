@@ -94,3 +94,18 @@ def test_exact_median_equals_the_sorting_median(spark):
     df = spark.createDataFrame(rows, "g string, v int")
     got = {r.g: r.median for r in an.exact_median(df, ["g"], "v", buckets=3).collect()}
     assert got == {"A": 3.0, "B": 4.0, "C": 4.0}
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from tradeyard.sinks.lake import clean_csv_columns
+
+    # Berlin has no 02:30 on this day
+    rows = spark.sql("""SELECT 1L trade_id, 'S' xid, 1.5BD price, 2 quantity, '20260329' yyyymmdd,
+        TIMESTAMP_NTZ '2026-03-29 02:30:07.25' timestamp_eastern, TIMESTAMP_NTZ '2026-03-29 02:30:07.25' timestamp_utc""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert an.minute_bars(rows).selectExpr("cast(bar_start as string)").first()[0] == "2026-03-29 02:30:00"
+        assert clean_csv_columns(rows).first()["timestamp"] == "2026-03-29T02:30:07.250000Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -26,6 +26,13 @@ def trade_date(ts: str = "timestamp_eastern") -> Column:
     return F.to_date(F.col(ts))
 
 
+def _minute() -> Column:
+    """The wall-clock minute of a trade, whatever the session's time zone. It also
+    splits one symbol's history across tasks."""
+    seconds = F.make_dt_interval(secs=F.extract(F.lit("SECOND"), F.col("timestamp_eastern")))
+    return F.col("timestamp_eastern") - seconds
+
+
 def exact_notional() -> Column:
     """price * quantity, exact (DECIMAL(29,4)); null when either is null."""
     return (F.col("price") * F.col("quantity")).cast("decimal(29,4)")
@@ -56,7 +63,7 @@ def minute_bars(trades: DataFrame) -> DataFrame:
     """One-minute OHLCV bars per symbol on wall-clock minutes (ties by trade id)."""
     t = _priced(trades)
     order = F.struct(F.col("timestamp_eastern"), F.col("trade_id"))
-    return t.groupBy("xid", F.date_trunc("minute", "timestamp_eastern").cast("timestamp_ntz").alias("bar_start")).agg(
+    return t.groupBy("xid", _minute().alias("bar_start")).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -115,11 +122,6 @@ def symbol_rolling_notional(trades: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def _time_bucket() -> Column:
-    """The minute of a trade: the unit that splits one symbol's history across tasks."""
-    return F.date_trunc("minute", "timestamp_eastern").cast("timestamp_ntz")
-
-
 def symbol_cumulative_volume(trades: DataFrame) -> DataFrame:
     """Running quantity per symbol in (time, trade id) order, in two phases.
 
@@ -127,7 +129,7 @@ def symbol_cumulative_volume(trades: DataFrame) -> DataFrame:
     offset per bucket with a window over the small bucket table. Phase 2 runs
     the running sum inside each bucket and adds the offset.
     """
-    t = trades.filter(F.col("quantity").isNotNull()).withColumn("_bucket", _time_bucket())
+    t = trades.filter(F.col("quantity").isNotNull()).withColumn("_bucket", _minute())
     buckets = t.groupBy("xid", "_bucket").agg(F.sum(F.col("quantity").cast("bigint")).alias("_sum"))
     before = Window.partitionBy("xid").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.select(
@@ -149,7 +151,7 @@ def price_jumps(trades: DataFrame, threshold: str = "0.10") -> DataFrame:
     first trade of a bucket takes the last price of the symbol's previous
     non-empty bucket, found on the small per-bucket table.
     """
-    t = trades.filter(F.col("price").isNotNull()).withColumn("_bucket", _time_bucket())
+    t = trades.filter(F.col("price").isNotNull()).withColumn("_bucket", _minute())
     order = F.struct(F.col("timestamp_eastern"), F.col("trade_id"))
     buckets = t.groupBy("xid", "_bucket").agg(F.max_by("price", order).alias("_last"))
     prev_bucket = Window.partitionBy("xid").orderBy("_bucket")
@@ -228,7 +230,7 @@ def trade_gaps(trades: DataFrame) -> DataFrame:
     per-bucket table. A hot symbol-day is thus never sorted in one task.
     """
     t = trades.select("xid", trade_date().alias("trade_date"), "timestamp_eastern").withColumn(
-        "_bucket", _time_bucket()
+        "_bucket", _minute()
     )
     inside = Window.partitionBy("xid", "trade_date", "_bucket").orderBy("timestamp_eastern")
     gaps = t.withColumn(

@@ -147,7 +147,7 @@ class Curation:
         """
         files = self.files.withColumnRenamed("reason", "file_reason").drop("header_ok")
         data = self.split_lines.join(files, "file_path", "left")
-        raw = {name: F.element_at(F.col("fields"), F.col(f"pos_{name}")) for name in TRADE_FILE_FIELDS}
+        raw = {name: F.get(F.col("fields"), F.col(f"pos_{name}") - 1) for name in TRADE_FILE_FIELDS}
         data = data.select(
             "file_path",
             "line_no",
@@ -186,7 +186,8 @@ class Curation:
         output reads the staged, column-pruned table.
         """
         twin = Curation(self.lines, self.date_rule, self.zone, self.floor, self.only_files)
-        twin.__dict__["classified"] = staged(self.classified, purpose)
+        twin.__dict__["files"] = self.files
+        twin.__dict__["checked_lines"] = staged(self.checked_lines, purpose)
         return twin
 
     @cached_property
@@ -250,6 +251,16 @@ class Curation:
         )
         return rejected.unionByName(duplicates)
 
+    @cached_property
+    def refused_lines(self) -> DataFrame:
+        """All lines of refused files, headers included, with the reason of the file."""
+        data = self.checked_lines.filter(F.col("file_reason").isNotNull())
+        refused = self.files.filter(F.col("reason").isNotNull()).select("file_path", "reason")
+        headers = self.lines.filter(F.col("line_no") == 1).join(refused, "file_path")
+        return data.select("file_path", "line_no", F.col("file_reason").alias("reason"), "line").unionByName(
+            headers.select("file_path", "line_no", "reason", "line")
+        )
+
     @cached_property
     def data_line_counts(self) -> DataFrame:
         """Data lines per file (line_no > 1), for every file that has a header line."""

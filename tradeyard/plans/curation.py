@@ -53,7 +53,7 @@ def rejection_reasons_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def run_curation(spark: SparkSession, lines: DataFrame, processed_root: str, quarantine_root: str,
                  **curation_args) -> bool:
-    """Curate a lines table: append the rows to the lake and the rejected lines to the quarantine.
+    """Curate a lines table: append the rows to the lake, and rejected lines and refused files to the quarantine.
 
     The lines are parsed and checked once (staged in the shared folder); both
     outputs read the staged checks.
@@ -65,7 +65,7 @@ def run_curation(spark: SparkSession, lines: DataFrame, processed_root: str, qua
         return False
     c = Curation(lines, **curation_args).with_staged_checks()
     write_processed(c.processed, processed_root)
-    write_quarantine(c.quarantine, quarantine_root)
+    write_quarantine(c.quarantine.unionByName(c.refused_lines), quarantine_root)
     return True
 
 

@@ -1,7 +1,7 @@
 """The whole chain as one stream: curate newly landed files, then load them.
 
 Each micro-batch of whole files is curated; the rows are appended to the lake
-and the rejected lines to the quarantine; only then are the rows upserted into
+and rejected lines and refused files to the quarantine; only then are the rows upserted into
 the serving table (within a batch the file whose key sorts last wins; between
 batches the later batch wins) and the files that gave rows recorded in the
 ledger, after the table. A batch that fails to curate loads nothing.
@@ -30,11 +30,11 @@ def _curate_and_load(store: TableStore, processed_root: str, quarantine_root: st
             return
         lines = batch.persist()
         try:
-            c = Curation(lines)
+            c = Curation(lines).with_staged_checks(f"checked-lines-{batch_id}")
             rows = c.rows.persist()
+            write_quarantine(c.quarantine.unionByName(c.refused_lines), quarantine_root)
             if not rows.isEmpty():
                 write_processed(rows, processed_root)
-                write_quarantine(c.quarantine, quarantine_root)
                 updates = latest_per_key(rows, ["trade_id"], [F.col("file_path").desc()]).select(*PROCESSED_COLUMNS)
                 store.replace(SERVING, upsert(store.read(SERVING, PROCESSED_SCHEMA), updates))
                 ledger = store.read(LEDGER, LEDGER_SCHEMA)
