@@ -95,6 +95,22 @@ def test_vectors_are_linked_as_by_brute_force(spark):
     assert found[19].component_id == 0 and not found[19].kept
 
 
+def test_a_group_larger_than_a_leaf_keeps_all_its_links(spark, monkeypatch):
+    monkeypatch.setattr(forest, "LEAF", 64)
+    monkeypatch.setattr(forest, "BLOCK", 700)
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((6000, 64))
+    vectors[::3] = 8 * vectors[0] + 2.2 * random.standard_normal((2000, 64))  # around the linking angle of each other
+    vectors[1::300] = vectors[2::300] + 0.1 * random.standard_normal((20, 64))
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    found = forest.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((linked.sum(1) - 1).tolist()))
+    root = forest.shrink(*np.nonzero(linked), len(unit))
+    assert {r.vec_id: r.component_id for r in found} == dict(enumerate(root.tolist()))
+
+
 def test_captures_are_judged_by_the_lists_of_their_time(spark):
     day = lambda d: datetime(2026, 1, d)
     entries = [("bad", "Spam.example.com", day(5), True), ("bad", "spam.example.com", day(9), False), ("path", "example.org/a/b/", day(1), True), ("path", None, day(1), True), ("path", "x.org", None, True)]
