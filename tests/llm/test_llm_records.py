@@ -79,6 +79,19 @@ def test_pages_of_one_host_give_the_article_alone(spark):
     assert found[92].n_chars == 5
 
 
+def texts_of(spark, pages):
+    rows = [(k, f"https://a.example.com/{k}", page) for k, page in enumerate(pages)]
+    return [r.text for r in html.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).sort("page_id").collect()]
+
+
+def test_text_repeated_between_paragraphs_is_template(spark):
+    parts = [[f"First made-up paragraph {k} {'abcd'[k] * 30}", f"Second made-up paragraph {k} {'efgh'[k] * 30}"] for k in range(4)]
+    pages = [f'<div class="x"><p>{a}</p><p class="q7">Read our magazine</p><p>{b}</p></div>' for a, b in parts]
+    pages.append(pages[0])  # a copy says nothing about the template
+    assert texts_of(spark, pages) == ["\n\n".join(p) for p in [*parts, parts[0]]]
+    assert texts_of(spark, [pages[0], pages[0].replace("Second", "Other")])[0] == "\n\n".join([parts[0][0], "Read our magazine", parts[0][1]])
+
+
 def test_vectors_are_linked_as_by_brute_force(spark):
     random = np.random.default_rng(3)
     centres = random.standard_normal((300, 16))

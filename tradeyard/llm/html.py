@@ -1,11 +1,10 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a layout. A few pages of each host are parsed and their
-trees aligned by simple tree matching. Aligned nodes with the same text on every
-page are template; nodes whose text varies are content slots. The slot that holds
-most of the varying text outside menus, adverts and the like is the host's main
-region. Every page of the host is then read from that region, without what the
-template repeats.
+trees aligned by simple tree matching. A text that different pages have at the same
+place may be template, and is if nearly all pages of the host hold it. The slot that
+holds most of the varying text outside menus, adverts and the like is the host's main
+region. Every page of the host is then read from that region, without the template.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from tradeyard.sinks.stage import staged
 
 SAMPLED_PAGES = 12  # pages per host that its wrapper is learned from
+TEMPLATE_SHARE = 0.9  # of a host's pages hold a block of its template; a few have another layout
 MAX_DEPTH = 40  # levels that are aligned; text further down belongs to its ancestor there
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -154,9 +154,31 @@ def match(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
     return size + 1, [(a, b), *pairs]
 
 
+def different(shapes: list[Shape]) -> list[Shape]:
+    """One of each group of copied pages, which share over half of their text."""
+    kept: list[tuple[Shape, set[str]]] = []
+    for shape in shapes:
+        texts = {text for part in shape.texts for text in part}
+        size = sum(map(len, texts))
+        if all(2 * sum(map(len, texts & other)) <= min(size, sum(map(len, other))) for _, other in kept):
+            kept.append((shape, texts))
+    return [shape for shape, _ in kept]
+
+
+def repeated_texts(shapes: list[Shape]) -> list[str]:
+    """Blocks that stand at the same place of different pages."""
+    found: set[str] = set()
+    for k, first in enumerate(shapes[:3]):  # a page may lack what the others have
+        for other in shapes[k + 1 :]:
+            for a, b in match(first, other)[1]:
+                own, theirs = ({t for part in s.texts for t in part} - {t for c in s.children for part in c.texts for t in part} for s in (a, b))
+                found |= own & theirs
+    return sorted(found)
+
+
 def induce(pages: list[str]) -> tuple[list[int], list[str]]:
     """The wrapper of pages that share a layout: the path to the main region as places
-    among element runs, and the texts that the template repeats inside it."""
+    among element runs, and the texts that different pages have at the same place."""
     shapes = [Shape([parse(page)]) for page in pages]
     first = shapes[0]
     aligned: dict[int, list[Shape]] = {}
@@ -171,31 +193,19 @@ def induce(pages: list[str]) -> tuple[list[int], list[str]]:
             return 0
         return sum(len(text) for texts in seen for part in texts for text in part)
 
-    region, path = first, []
+    region, kinds = first, []
     while True:
         inner = [(varying(c), -k) for k, c in enumerate(region.children) if c.tag in REGIONS and len(c.texts) == 1]
         size, place = max(inner, default=(0, 0))
         if size == 0 or size < 0.6 * varying(region):
             break
-        path.append(-place)
         region = region.children[-place]
-    fixed = []
-    pages_texts = [[text for part in s.texts for text in part] for s in [region, *aligned.get(id(region), [])]]
-    if len(set(map(tuple, pages_texts))) >= 6:  # fewer may agree because pages are copied
-        for place in (0, -1):  # what the template puts before and after the content
-            while all(pages_texts) and len({texts[place] for texts in pages_texts}) == 1:
-                fixed.append(pages_texts[0][place])
-                for texts in pages_texts:
-                    texts.pop(place)
-    kinds, shape = [], first
-    for place in path:
-        shape = shape.children[place]
-        kinds.append(shape.kind)
-    return kinds, fixed
-
-
-def extract(html: str | None, kinds: list[str], fixed: list[str]) -> str:
-    """The page's text in the wrapper's region; the whole body where the page lacks it."""
+        kinds.append(region.kind)
+    return kinds, repeated_texts(different(shapes))
+
+
+def extract(html: str | None, kinds: list[str]) -> list[str]:
+    """The page's blocks in the wrapper's region; those of the whole body where the page lacks it."""
     node = root = parse(html)
     for kind in kinds:
         inner = [c for c in node.children if isinstance(c, Node) and c.kind == kind and not c.aside]
@@ -203,8 +213,7 @@ def extract(html: str | None, kinds: list[str], fixed: list[str]) -> str:
             node = root
             break
         node = max(inner, key=lambda c: sum(map(len, blocks(c))))
-    template = set(fixed)
-    return "\n\n".join(text for text in blocks(node) if text not in template)
+    return blocks(node)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -220,21 +229,31 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     chosen = named.withColumn("place", F.row_number().over(order)).where(f"place <= {SAMPLED_PAGES}").drop("place")
     # staged tables have a known size: while they are small, the pages stay in place
     sample = pages.select("page_id", "html").join(staged(chosen.distinct(), "sample"), "page_id")
+    texts = pa.list_(pa.string())
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_text_groups(batches):
-            kinds, fixed = induce(group[1][:SAMPLED_PAGES])
-            yield pa.RecordBatch.from_arrays([pa.array([group[0]]), pa.array([kinds], pa.list_(pa.string())), pa.array([fixed], pa.list_(pa.string()))], ["host", "kinds", "fixed"])
+            kinds, repeated = induce(group[1][:SAMPLED_PAGES])
+            yield pa.RecordBatch.from_arrays([pa.array([group[0]]), pa.array([kinds], texts), pa.array([repeated], texts)], ["host", "kinds", "repeated"])
 
     ordered = sample.select("host", "html").repartition("host").sortWithinPartitions("host", "html")
-    wrappers = staged(ordered.mapInArrow(learn, "host string, kinds array<string>, fixed array<string>"), "wrappers")
+    wrappers = staged(ordered.mapInArrow(learn, "host string, kinds array<string>, repeated array<string>"), "wrappers")
 
-    def read(html: pa.Array, kinds: pa.Array, fixed: pa.Array) -> pa.Array:
-        return pa.array([extract(h.as_py(), t.as_py() or [], f.as_py() or []) for h, t, f in zip(html, kinds, fixed)], pa.string())
+    def read(html: pa.Array, kinds: pa.Array) -> pa.Array:
+        return pa.array([extract(h.as_py(), t.as_py() or []) for h, t in zip(html, kinds)], texts)
 
-    text = F.arrow_udf(read, "string").asNondeterministic()("html", "kinds", "fixed")
     told = pages.select("page_id", "url", "html", host.alias("host")).join(wrappers, "host", "left")
-    return told.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    found = told.select("page_id", "url", "host", "repeated", F.arrow_udf(read, "array<string>").asNondeterministic()("html", "kinds").alias("texts"))
+    found = staged(found.withColumn("repeated", F.array_intersect("texts", "repeated")), "texts")
+
+    # what nearly every page of a host repeats is template
+    total = found.where("size(texts) > 0").groupBy("host").agg(F.count("*").alias("pages"))
+    counted = found.select("host", F.explode("repeated").alias("text")).groupBy("host", "text").agg(F.count("*").alias("seen"))
+    template = counted.join(total, "host").where(F.col("seen") >= TEMPLATE_SHARE * F.col("pages"))
+    template = staged(template.groupBy("host").agg(F.collect_list("text").alias("template")), "template")
+    kept = F.when(F.col("template").isNull(), F.col("texts")).otherwise(F.filter("texts", lambda t: ~F.array_contains("template", t)))
+    answer = found.join(template, "host", "left").select("page_id", "url", F.coalesce(F.array_join(kept, "\n\n"), F.lit("")).alias("text"))
+    return answer.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def sorted_text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
