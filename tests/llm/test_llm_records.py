@@ -92,6 +92,12 @@ def test_text_repeated_between_paragraphs_is_template(spark):
     assert texts_of(spark, [pages[0], pages[0].replace("Second", "Other")])[0] == "\n\n".join([parts[0][0], "Read our magazine", parts[0][1]])
 
 
+def test_headline_lead_and_all_sections_are_read(spark):
+    parts = [[f"Headline {k}", f"Lead {k}", *(f"Made-up section {k} {n} {'abcdefgh'[k] * 60}" for n in range(1 + k % 3))] for k in range(8)]
+    pages = [f'<article><h1>{h}</h1><p>{lead}</p><div class="body">{"".join(f"<section><p>{t}</p></section>" for t in rest)}</div></article>' for h, lead, *rest in parts]
+    assert texts_of(spark, pages) == ["\n\n".join(p) for p in parts]
+
+
 def test_vectors_are_linked_as_by_brute_force(spark):
     random = np.random.default_rng(3)
     centres = random.standard_normal((300, 16))

@@ -2,9 +2,9 @@
 
 Pages of one host share a layout. A few pages of each host are parsed and their
 trees aligned by simple tree matching. A text that different pages have at the same
-place may be template, and is if nearly all pages of the host hold it. The slot that
-holds most of the varying text outside menus, adverts and the like is the host's main
-region. Every page of the host is then read from that region, without the template.
+place may be template, and is if nearly all pages of the host hold it. All other text
+outside menus, adverts and the like is the page's main text, in page order: headlines,
+leads and every section, wherever the layout puts them.
 """
 
 from __future__ import annotations
@@ -176,44 +176,9 @@ def repeated_texts(shapes: list[Shape]) -> list[str]:
     return sorted(found)
 
 
-def induce(pages: list[str]) -> tuple[list[int], list[str]]:
-    """The wrapper of pages that share a layout: the path to the main region as places
-    among element runs, and the texts that different pages have at the same place."""
-    shapes = [Shape([parse(page)]) for page in pages]
-    first = shapes[0]
-    aligned: dict[int, list[Shape]] = {}
-    for other in shapes[1:]:
-        for a, b in match(first, other)[1]:
-            aligned.setdefault(id(a), []).append(b)
-
-    def varying(shape: Shape) -> int:
-        """Characters in the slot over all pages, none where every page has the same."""
-        seen = [shape.texts, *(s.texts for s in aligned.get(id(shape), []))]
-        if len(seen) > 2 and all(s == seen[0] for s in seen):
-            return 0
-        return sum(len(text) for texts in seen for part in texts for text in part)
-
-    region, kinds = first, []
-    while True:
-        inner = [(varying(c), -k) for k, c in enumerate(region.children) if c.tag in REGIONS and len(c.texts) == 1]
-        size, place = max(inner, default=(0, 0))
-        if size == 0 or size < 0.6 * varying(region):
-            break
-        region = region.children[-place]
-        kinds.append(region.kind)
-    return kinds, repeated_texts(different(shapes))
-
-
-def extract(html: str | None, kinds: list[str]) -> list[str]:
-    """The page's blocks in the wrapper's region; those of the whole body where the page lacks it."""
-    node = root = parse(html)
-    for kind in kinds:
-        inner = [c for c in node.children if isinstance(c, Node) and c.kind == kind and not c.aside]
-        if not inner:
-            node = root
-            break
-        node = max(inner, key=lambda c: sum(map(len, blocks(c))))
-    return blocks(node)
+def induce(pages: list[str]) -> list[str]:
+    """Texts that may be the template of pages that share a layout."""
+    return repeated_texts(different([Shape([parse(page)]) for page in pages]))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -233,17 +198,16 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_text_groups(batches):
-            kinds, repeated = induce(group[1][:SAMPLED_PAGES])
-            yield pa.RecordBatch.from_arrays([pa.array([group[0]]), pa.array([kinds], texts), pa.array([repeated], texts)], ["host", "kinds", "repeated"])
+            yield pa.RecordBatch.from_arrays([pa.array([group[0]]), pa.array([induce(group[1][:SAMPLED_PAGES])], texts)], ["host", "repeated"])
 
     ordered = sample.select("host", "html").repartition("host").sortWithinPartitions("host", "html")
-    wrappers = staged(ordered.mapInArrow(learn, "host string, kinds array<string>, repeated array<string>"), "wrappers")
+    wrappers = staged(ordered.mapInArrow(learn, "host string, repeated array<string>"), "wrappers")
 
-    def read(html: pa.Array, kinds: pa.Array) -> pa.Array:
-        return pa.array([extract(h.as_py(), t.as_py() or []) for h, t in zip(html, kinds)], texts)
+    def read(html: pa.Array) -> pa.Array:
+        return pa.array([blocks(parse(h.as_py())) for h in html], texts)
 
     told = pages.select("page_id", "url", "html", host.alias("host")).join(wrappers, "host", "left")
-    found = told.select("page_id", "url", "host", "repeated", F.arrow_udf(read, "array<string>").asNondeterministic()("html", "kinds").alias("texts"))
+    found = told.select("page_id", "url", "host", "repeated", F.arrow_udf(read, "array<string>").asNondeterministic()("html").alias("texts"))
     found = staged(found.withColumn("repeated", F.array_intersect("texts", "repeated")), "texts")
 
     # what nearly every page of a host repeats is template
