@@ -7,10 +7,13 @@ partitioned external table reads as empty.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard.schemas import PROCESSED_SCHEMA
+from tradeyard.sources.files import escape_glob, qualified, real_path
 
 PROCESSED_DDL_COLUMNS = ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in PROCESSED_SCHEMA.fields
@@ -39,26 +42,47 @@ def register_processed(spark: SparkSession, table: str, path: str) -> DataFrame:
     return table_columns(spark, table)
 
 
-def infer_raw_schema(spark: SparkSession, table: str, path: str, folders: str = "yyyymmdd=*",
-                     files: str = "*.csv", sampling_ratio: float = 1.0) -> DataFrame:
-    """Crawl a raw CSV folder: infer columns and types, discover partition folders, register a view.
+def _layout(folder: str) -> str:
+    """The kind of a folder: partition names without their values, other names without numbers."""
+    return "/".join(f"{part.split('=', 1)[0]}=" if "=" in part else re.sub(r"\d+", "#", part) for part in folder.split("/"))
+
+
+def infer_raw_schema(spark: SparkSession, table: str, path: str, files: str = "*.csv", sampling_ratio: float = 1.0) -> DataFrame:
+    """Crawl all CSV files below ``path``: infer columns and types and register views.
 
-    Inference reads the files' header and values; ``name=value`` folder names
-    become partition columns. Only folders matching ``folders`` are crawled,
-    because a raw zone also holds folders of other layouts (bulk-synced dumps,
-    notes) that cannot share one partitioned table. Returns the columns.
+    Files with the same folder layout and the same header share one view. The one with
+    most files is named ``table``, the others ``table_2``, ``table_3`` and so on. Types
+    are inferred from the values. ``name=value`` folders give partition columns of that
+    name; where other folder names hold numbers, the partition column ``folder`` has the
+    file's folder below ``path``. Partition values are strings. Returns the columns
+    of all views. Files without a header line have no columns and are left out.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
-        .option("basePath", path)
-        .csv(f"{path.rstrip('/')}/{folders}/{files}")
-    )
-    df.createOrReplaceTempView(table)
-    parts = {seg.split("=", 1)[0] for seg in folders.split("/") if "=" in seg}
-    rows = [(i + 1, f.name, f.dataType.simpleString(), f.name in parts) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string, is_partition boolean")
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", files).text(path)
+    lines = lines.select(real_path().alias("file"), F.col("_metadata.file_block_start").alias("start"), "value", F.monotonically_increasing_id().alias("place"))
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header")).where("trim(header) <> ''")
+    root = qualified(spark, path)
+    groups: dict[tuple[str, str], list[str]] = {}
+    for r in headers.sort("file").collect():
+        folder = r.file[len(root) + 1 :].rpartition("/")[0]
+        groups.setdefault((_layout(folder), r.header), []).append(r.file)
+    rows = []
+    for number, ((layout, _), names) in enumerate(sorted(groups.items(), key=lambda g: (-len(g[1]), g[0])), 1):
+        name = table if number == 1 else f"{table}_{number}"
+        paths = [escape_glob(n) for n in names]
+        options = {"header": True, "samplingRatio": sampling_ratio, "recursiveFileLookup": True}
+        df = spark.read.options(inferSchema=True, **options).csv(paths)
+        df = spark.read.options(**options).schema(df.schema).csv(paths)
+        folder = F.regexp_extract(F.substring(real_path(), len(root) + 2, 1 << 30), "^(.*)/", 1)
+        parts = {}
+        for place, part in enumerate(layout.split("/")):
+            if part.endswith("="):
+                parts[part[:-1]] = F.substring_index(F.split(folder, "/")[place], "=", -1)
+        if "#" in layout:
+            parts["folder"] = folder
+        df = df.select(*[df[f"`{c}`"] for c in df.columns if c not in parts], *[column.alias(c) for c, column in parts.items()])
+        df.createOrReplaceTempView(name)
+        rows += [(name, i + 1, f.name, f.dataType.simpleString(), f.name in parts) for i, f in enumerate(df.schema.fields)]
+    return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string, is_partition boolean")
 
 
 SERVING_DDL = (
