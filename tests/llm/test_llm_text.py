@@ -111,6 +111,13 @@ def test_passages_with_edits_are_found_and_others_left_alone(spark):
     assert contamination.drop_contaminated(docs(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Say: who was Ada?", "who was Adam", "who wasn't Ada", "他问什么是光合作用呢", "nowho was ada, who was ada"]
+    benchmark = spark.createDataFrame([(1, "Who was Ada?"), (2, "什么是光合作用？"), (3, "?!")], "item_id long, text string")
+    found = contamination.find_passages(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(0, 1, 0), (3, 2, 0), (4, 1, 0)]
+
+
 def brute_components(texts, size=5, percent=80):
     sets = []
     for text in texts:

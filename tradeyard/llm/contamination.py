@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOISE = re.compile(r"[\W_]+")
+SHORT = 20  # items with fewer characters count only as whole words, without edits
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")  # scripts without spaces between words
 BLOCK_CHARS = 4_000_000  # characters of benchmark items searched for at once
 
 
@@ -46,13 +48,24 @@ def edit_search(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def find_exact(item: str, text: str) -> int:
+    """Where ``text`` holds ``item``, for a short item as whole words; -1 if nowhere."""
+    start = text.find(item)
+    while start >= 0 and len(item) < SHORT:
+        edges = text[max(start - 1, 0) : start + 1] if start else "", text[start + len(item) - 1 : start + len(item) + 1]
+        if all(len(edge) < 2 or " " in edge or UNSPACED.search(edge) for edge in edges):
+            break
+        start = text.find(item, start + 1)
+    return start
+
+
 class Passages:
     """The pieces of benchmark items in one automaton."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float) -> None:
         import ahocorasick
 
-        self.items = [(key, text, int(len(text) * error_rate)) for key, text in items]
+        self.items = [(key, text, int(len(text) * error_rate) if len(text) >= SHORT else 0) for key, text in items]
         self.automaton = ahocorasick.Automaton()
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, budget) in enumerate(self.items):
@@ -76,7 +89,9 @@ class Passages:
         found = []
         for number, starts in spans.items():
             key, item, budget = self.items[number]
-            exact = text.find(item)
+            exact = find_exact(item, text)
+            if exact < 0 and len(item) < SHORT:
+                continue
             best = (0, exact + len(item)) if exact >= 0 else (budget + 1, 0)
             done = None
             for start in sorted(starts) if exact < 0 else ():
@@ -91,27 +106,27 @@ class Passages:
         return sorted(found, key=lambda x: x["item_id"])
 
 
-def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's items in blocks of bounded size, so that any number can be searched for."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // BLOCK_CHARS + 1
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        yield [(r.item_id, text) for r in sorted(rows) if len(text := plain(r.text)) >= min_chars]
+        yield [(r.item_id, text) for r in sorted(rows) if (text := plain(r.text))]
 
 
-def passages_in(benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 20) -> Callable[[str], Column]:
+def passages_in(benchmark: DataFrame, error_rate: float = 0.05) -> Callable[[str], Column]:
     """A function from a text column to an array of ``item_id``, ``distance`` (edits) and
     ``end`` (where the passage ends in the plain text), one entry per item found.
 
-    ``benchmark`` has ``item_id`` and ``text``. Items with fewer than ``min_chars`` plain
-    characters say too little to be recognised and are left out, as are items
-    without id or text. Null and empty texts hold no passage. Repeated items
+    ``benchmark`` has ``item_id`` and ``text``. Items with fewer than ``SHORT`` plain
+    characters are found as whole words without edits. Items without id, letters
+    and digits are left out. Null and empty texts hold no passage. Repeated items
     count once; different texts under one id are separate items.
     """
     context = benchmark.sparkSession.sparkContext
-    blocks = [context.broadcast(Passages(items, error_rate)) for items in _blocks(benchmark, min_chars)]
+    blocks = [context.broadcast(Passages(items, error_rate)) for items in _blocks(benchmark)]
     arrow = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("end", pa.int32())]))
 
     def search(texts: pa.Array) -> pa.Array:
