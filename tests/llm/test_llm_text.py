@@ -118,6 +118,22 @@ def test_short_items_are_found_as_whole_words(spark):
     assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(0, 1, 0), (3, 2, 0), (4, 1, 0)]
 
 
+def test_one_block_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
+    from pyspark import Broadcast, SparkContext
+
+    steps, share, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 400)
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: steps.append("+") or share(self, value))
+    monkeypatch.setattr(Broadcast, "destroy", lambda self, *a: steps.append("-") or destroy(self, *a))
+    items = words(7, 4)
+    texts = [*items, *words(8, 3), None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.find_passages(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(4)]
+    assert {r.doc_id for r in contamination.drop_contaminated(docs(spark, texts), benchmark).collect()} == {4, 5, 6, 7}
+    assert len(steps) > 2 and "".join(steps) == "+-" * (len(steps) // 2)
+
+
 def brute_components(texts, size=5, percent=80):
     sets = []
     for text in texts:

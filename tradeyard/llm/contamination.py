@@ -10,12 +10,15 @@ a document; around each hit, bit-parallel dynamic programming gives the edit dis
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeyard.sinks.stage import staged
+
 NOISE = re.compile(r"[\W_]+")
 SHORT = 20  # items with fewer characters count only as whole words, without edits
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")  # scripts without spaces between words
@@ -106,42 +109,65 @@ class Passages:
         return sorted(found, key=lambda x: x["item_id"])
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items in blocks of bounded size, so that any number can be searched for."""
+def _each_block(benchmark: DataFrame, error_rate: float, apply: Callable[[Callable[[str], Column], bool], DataFrame]) -> DataFrame:
+    """The rows of ``apply(search, only)`` for every block of the benchmark. Only one block is
+    held at a time: where there are several, its rows are staged before the next is read.
+
+    ``search`` makes a text column an array of ``item_id``, ``distance`` (edits) and ``end``
+    (where the passage ends in the plain text), one entry per item found; ``only`` tells
+    that there is no other block. ``benchmark`` has ``item_id`` and ``text``. Items with
+    fewer than ``SHORT`` plain characters are found as whole words without edits. Items
+    without id, letters and digits are left out. Null and empty texts hold no passage.
+    Repeated items count once; different texts under one id are separate items.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = total // BLOCK_CHARS + 1
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    found = None
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        yield [(r.item_id, text) for r in sorted(rows) if (text := plain(r.text))]
-
-
-def passages_in(benchmark: DataFrame, error_rate: float = 0.05) -> Callable[[str], Column]:
-    """A function from a text column to an array of ``item_id``, ``distance`` (edits) and
-    ``end`` (where the passage ends in the plain text), one entry per item found.
-
-    ``benchmark`` has ``item_id`` and ``text``. Items with fewer than ``SHORT`` plain
-    characters are found as whole words without edits. Items without id, letters
-    and digits are left out. Null and empty texts hold no passage. Repeated items
-    count once; different texts under one id are separate items.
-    """
-    context = benchmark.sparkSession.sparkContext
-    blocks = [context.broadcast(Passages(items, error_rate)) for items in _blocks(benchmark)]
+        passages = Passages([(r.item_id, text) for r in sorted(rows) if (text := plain(r.text))], error_rate)
+        shared = benchmark.sparkSession.sparkContext.broadcast(passages)
+        del rows, passages
+        part = apply(_search(shared), blocks == 1)
+        if blocks > 1:
+            part = staged(part, "passages")
+            shared.destroy()
+        found = part if found is None else found.union(part)
+    return found
+
+
+def _search(passages: Broadcast) -> Callable[[str], Column]:
     arrow = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("end", pa.int32())]))
 
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([[hit for block in blocks for hit in block.value.find(text.as_py())] for text in texts], arrow)
+        return pa.array([passages.value.find(text.as_py()) for text in texts], arrow)
 
     return F.arrow_udf(search, "array<struct<item_id:long,distance:int,end:int>>").asNondeterministic()
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
     """Every benchmark item in every document: ``doc_id``, ``item_id``, ``distance``, ``end``."""
-    hits = documents.select("doc_id", passages_in(benchmark, error_rate)("text").alias("hits"))
-    return hits.select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.*")
+
+    def hits(search: Callable[[str], Column], only: bool) -> DataFrame:
+        found = documents.select("doc_id", search("text").alias("hits"))
+        return found.select("doc_id", F.explode("hits").alias("hit")).select("doc_id", "hit.*")
+
+    return _each_block(benchmark, error_rate, hits)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
     """The documents that hold no benchmark passage, all their columns unchanged."""
-    searched = documents.withColumn("_passages", passages_in(benchmark)("text"))
-    return searched.where(F.size("_passages") == 0).select(*[searched[f"`{c}`"] for c in documents.columns])
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    keys = [F.xxhash64("text").alias("_k1"), F.xxhash64("text", F.lit(1)).alias("_k2")]
+    several = []
+
+    def judge(search: Callable[[str], Column], only: bool) -> DataFrame:
+        if only:
+            return documents.withColumn("_passages", search("text")).where(F.size("_passages") == 0).select(*columns)
+        several.append(True)
+        return documents.select(*keys, search("text").alias("_passages")).where(F.size("_passages") > 0).select("_k1", "_k2")
+
+    found = _each_block(benchmark, error_rate, judge)
+    if not several:
+        return found
+    return documents.select("*", *keys).join(found.distinct(), ["_k1", "_k2"], "left_anti").select(*columns)
