@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard.llm import contamination, forest, html, jaccard, language, packing, toxicity, wordpiece
+from tradeyard.llm import contamination, forest, html, infill, jaccard, language, packing, token_files, toxicity, wordpiece
+from tradeyard.session import new_work_dir
+from tradeyard.sinks.stage import staged
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +53,25 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return forest.link_vectors(table(spark, root, "embeddings"))
+
+
+def write_documents(spark: SparkSession, root: str) -> str:
+    """Write the token ids of all documents to a new folder, which is returned."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_token_files(table(spark, root, "documents"), path)
+    return path
+
+
+def coded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document lies in the coded token files, with a checksum of the ids read back."""
+    documents = token_files.read_token_files(spark, write_documents(spark, root))
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents: their cuts, and digests of the example and of the text rebuilt from it."""
+    stored = staged(infill.text_frames(table(spark, root, "documents")), "text-frames")
+    made = infill.fill_in_middle(stored).withColumn("digests", infill.digests("output", "form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("digests.output").alias("output_sha256"), F.col("digests.restored").alias("restored_sha256")
+    )
