@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import lines_df
+from tradeyard.operators.curate import Curation
 from tradeyard.operators.merge import DuplicateKeyError, key_violations, merge_into, upsert
 from tradeyard.plans import loads
 from tradeyard.schemas import LEDGER_SCHEMA, PROCESSED_SCHEMA
 from tradeyard.sinks.lake import write_processed
 from tradeyard.sinks.store import TableStore
+from tradeyard.sources.catalog import create_tables
 
 HEADER = "trade_id,symbol,price,quantity,timestamp"
 
@@ -95,6 +97,33 @@ def test_staged_loader(spark, scratch):
     assert store.read(loads.STAGING).count() == 2
 
 
+def test_merge_takes_the_row_of_the_file_that_sorts_last(spark, scratch):
+    # the file that sorts last has the earlier trade time
+    times = {"raw/yyyymmdd=20260401/a.csv": "16", "raw/yyyymmdd=20260401/b.csv": "15"}
+    files = {key: [HEADER, f"1,S,{hour},1,2026-04-01T{hour}:00:00Z"] for key, hour in times.items()}
+    write_processed(Curation(lines_df(spark, files)).rows, f"{scratch}/lake")
+    store = TableStore(spark, f"{scratch}/tables")
+    store.seed(loads.SERVING, _table(spark, [(1, "10")]))
+    loads.load_staged(spark, f"{scratch}/lake", store)
+    assert prices(store) == [(1, 15)]
+
+
+def test_a_failed_load_leaves_the_tables_in_sql(spark, scratch, monkeypatch):
+    store = create_tables(spark, "loads_under_test", scratch)
+    other = spark.newSession()
+    read = lambda name: other.table(f"loads_under_test.{name}").count()
+    files = {"raw/yyyymmdd=20260401/a.csv": trade_file([(1, 10), (2, 20)])}
+    loads.load_files(spark, lines_df(spark, files), landed(spark, list(files)), store)
+    assert (read("trades"), read("etl_control")) == (2, 1)
+    files["raw/yyyymmdd=20260402/b.csv"] = trade_file([(3, 30)])
+    broken = lines_df(spark, files).withColumn("line", F.when(F.col("line").startswith("3,"), F.raise_error(F.lit("lost"))).otherwise(F.col("line")))
+    with pytest.raises(Exception, match="lost"):
+        loads.load_files(spark, broken, landed(spark, list(files)), store)
+    assert (read("trades"), read("etl_control")) == (2, 1)
+    loads.load_files(spark, lines_df(spark, files), landed(spark, list(files)), store)
+    assert (read("trades"), read("etl_control")) == (3, 2)
+
+
 def test_store_keeps_previous_version_until_complete(spark, scratch):
     store = TableStore(spark, scratch)
     store.replace("t", spark.range(3))

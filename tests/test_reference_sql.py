@@ -39,6 +39,7 @@ QUERIES = {
     "load_run_summary": loads.load_run_summary,
     "staged_merge_load": loads.staged_merge_load,
     "staged_full_load": loads.staged_full_load,
+    "tables_in_sql_after_load": loads.tables_in_sql_after_load,
     "processed_key_violations": loads.processed_key_violations,
     "replay_loads_in_arrival_order": loads.replay_loads_in_arrival_order,
     "reconcile_serving_table": loads.reconcile_serving_table,

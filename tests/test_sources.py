@@ -46,10 +46,14 @@ def test_catalog_tables_and_processed_reader(spark, scratch):
     from tradeyard.sources.catalog import create_tables
     from tradeyard.sources.files import read_processed
 
-    names = create_tables(spark, "zone_under_test", scratch)
-    assert names[0] == "zone_under_test.trades"
-    spark.sql("INSERT INTO zone_under_test.etl_control VALUES ('raw/yyyymmdd=20260401/a.csv', current_timestamp())")
-    assert spark.table("zone_under_test.etl_control").count() == 1
+    store = create_tables(spark, "zone_under_test", scratch)
+    other = spark.newSession()
+    assert {r.viewName for r in other.sql("SHOW VIEWS IN zone_under_test").collect()} >= {"trades", "staging_trades", "etl_control", "load_audit"}
+    assert other.table("zone_under_test.trades").count() == 0
+    store.append("etl_control", spark.sql("SELECT 'raw/yyyymmdd=20260401/a.csv' AS file_name, current_timestamp() AS load_time"))
+    assert other.table("zone_under_test.etl_control").count() == 1  # the session has read the table before
+    create_tables(spark, "zone_under_test", scratch)
+    assert other.table("zone_under_test.etl_control").count() == 1
     lake = f"{scratch}/lake"
     spark.range(3).select(
         F.col("id").alias("trade_id"), F.lit("S").alias("xid"), F.lit(1).cast("decimal(18,4)").alias("price"),

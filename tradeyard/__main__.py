@@ -24,6 +24,7 @@ from tradeyard.plans import curation, loads
 from tradeyard.session import build_session
 from tradeyard.sinks.lake import write_processed
 from tradeyard.sinks.store import TableStore
+from tradeyard.sources.catalog import create_tables
 from tradeyard.sources.files import list_objects, raw_file_reader, read_raw_files, stream_raw_files
 from tradeyard.streaming import ingest
 
@@ -61,12 +62,18 @@ def _parser() -> argparse.ArgumentParser:
     staged.add_argument("--processed-root", required=True)
     staged.add_argument("--tables-root", required=True)
     staged.add_argument("--load-type", default="INCREMENTAL")
+    for command in (load, staged):
+        command.add_argument("--database", help="also open the tables to SQL by name in this catalog database")
     return p
 
 
 def main(argv: list[str] | None = None, spark=None) -> dict:
     args = _parser().parse_args(argv)
     spark = spark or build_session(f"tradeyard-{args.command}")
+
+    def tables() -> TableStore:
+        return create_tables(spark, args.database, args.tables_root) if args.database else TableStore(spark, args.tables_root)
+
     if args.command == "curate-file":
         reader = raw_file_reader(spark, args.raw_root)
         curation.check_input_path(spark, args.input_path, args.job_name)
@@ -88,11 +95,11 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     elif args.command == "load":
         landed = list_objects(spark, args.raw_root).withColumn("etag", F.lit(None).cast("string"))
         summary = loads.load_files(
-            spark, raw_file_reader(spark, args.raw_root), landed, TableStore(spark, args.tables_root), args.load_type
+            spark, raw_file_reader(spark, args.raw_root), landed, tables(), args.load_type
         )
         result = summary.first().asDict()
     else:
-        summary = loads.load_staged(spark, args.processed_root, TableStore(spark, args.tables_root), args.load_type)
+        summary = loads.load_staged(spark, args.processed_root, tables(), args.load_type)
         result = summary.first().asDict()
     print(json.dumps(result, default=str))
     return result

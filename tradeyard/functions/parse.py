@@ -45,14 +45,15 @@ def parse_decimal(text: Column | str, precision: int = 18, scale: int = 4) -> Co
 def parse_utc_timestamp(text: Column | str) -> Column:
     """ISO-8601 date-time to its UTC wall-clock time as TIMESTAMP_NTZ.
 
-    Text without an offset is read as UTC. After the strict format check,
+    Text without an offset is read as UTC, and without seconds as the full minute. After the strict format check,
     Spark's own ISO cast does the parsing (an absent offset is made explicit
     as ``Z``), and the instant is rebased onto the UTC epoch, so the result
     does not depend on the session time zone. Null when the text is no valid
     date-time.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(HAS_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
+    seconds = F.when(F.substring(t, 17, 1) == ":", t).otherwise(F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 16)))
+    zoned = F.when(t.rlike(HAS_OFFSET), seconds).otherwise(F.concat(seconds, F.lit("Z")))
     instant = zoned.try_cast("timestamp")
     utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
     return F.when(t.rlike(TIMESTAMP_TEXT), utc)

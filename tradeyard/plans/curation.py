@@ -64,7 +64,7 @@ def run_curation(spark: SparkSession, lines: DataFrame, processed_root: str, qua
     if lines.filter(F.col("line_no") > 1).isEmpty():
         return False
     c = Curation(lines, **curation_args).with_staged_checks()
-    write_processed(c.processed, processed_root)
+    write_processed(c.rows, processed_root)
     write_quarantine(c.quarantine.unionByName(c.refused_lines), quarantine_root)
     return True
 

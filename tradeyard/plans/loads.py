@@ -41,9 +41,12 @@ from tradeyard.operators.merge import (
     upsert,
 )
 from tradeyard.plans.zone import LandingZone, latest_of
-from tradeyard.schemas import LEDGER_SCHEMA, PROCESSED_COLUMNS, PROCESSED_SCHEMA
+from tradeyard.schemas import AUDIT_SCHEMA, LAKE_SCHEMA, LEDGER_SCHEMA, PROCESSED_COLUMNS, PROCESSED_SCHEMA
+from tradeyard.session import new_work_dir
+from tradeyard.sinks.lake import write_processed
 from tradeyard.sinks.stage import staged
 from tradeyard.sinks.store import TableStore
+from tradeyard.sources.catalog import create_tables
 
 SERVING = "trades"
 LEDGER = "etl_control"
@@ -276,26 +279,49 @@ def load_files(spark: SparkSession, lines, landed: DataFrame, store: TableStore,
 
 def load_staged(spark: SparkSession, processed_root: str, store: TableStore,
                 load_type: str = "INCREMENTAL") -> DataFrame:
-    """Staged loader: empty staging, copy the whole lake into it, then merge (or append, FULL)."""
-    lake = spark.read.schema(PROCESSED_SCHEMA).option("basePath", processed_root).parquet(processed_root)
+    """Staged loader: refill staging from the whole lake, then merge it (or append all of it, FULL).
+
+    A merge stages one row per trade id, that of the source file whose key sorts last.
+    Lake rows that name no source file come before all others, later folder dates and
+    trade times first.
+    """
+    lake = spark.read.schema(LAKE_SCHEMA).option("basePath", processed_root).parquet(processed_root)
+    if not is_full(load_type):
+        order = [F.col("file_path").desc_nulls_last(), F.col("yyyymmdd").desc(), F.col("timestamp_eastern").desc()]
+        lake = latest_per_key(lake, ["trade_id"], order)
     store.replace(STAGING, lake.select(*PROCESSED_COLUMNS))
     staging = store.read(STAGING, PROCESSED_SCHEMA)
     target = store.read(SERVING, PROCESSED_SCHEMA)
-    if is_full(load_type):
-        store.replace(SERVING, append_rows(target, staging))
-    else:
-        reduced = latest_per_key(
-            staging, ["trade_id"], [F.col("yyyymmdd").desc(), F.col("timestamp_eastern").desc()]
-        )
-        store.replace(SERVING, merge_into(target, reduced))
+    store.replace(SERVING, append_rows(target, staging) if is_full(load_type) else merge_into(target, staging))
     label, kind = AUDIT_ROWS["FULL" if is_full(load_type) else "INCREMENTAL"]
     audit = spark.range(1).select(
         F.lit(label).alias("label"), F.lit(kind).alias("load_type"), F.current_timestamp().alias("load_time")
     )
-    store.append(AUDIT, audit)
+    store.append(AUDIT, audit, AUDIT_SCHEMA)
     return spark.createDataFrame([("SUCCESS", load_type)], "status string, load_type string")
 
 
+def tables_in_sql_after_load(spark: SparkSession, root: str, database: str = "default") -> DataFrame:
+    """Run a ledger load and a staged load on tables kept in ``database``, then read these by name.
+
+    Another session than the loading one counts the rows and adds up the order values of
+    ``trades``, ``staging_trades`` and ``etl_control``.
+    """
+    z = LandingZone(spark, root)
+    work = new_work_dir(spark, "loads")
+    store = create_tables(spark, database, f"{work}/tables")
+    store.replace(SERVING, z.trades_current.select(*PROCESSED_COLUMNS))
+    store.replace(LEDGER, z.load_ledger.select(*LEDGER_SCHEMA.names))
+    load_files(spark, z.raw_lines, z.landed_files, store)
+    write_processed(z.curation.rows, f"{work}/processed")
+    load_staged(spark, f"{work}/processed", store)
+    totals = [
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({value} AS DECIMAL(38,4)) AS total_order_value FROM {database}.{name}"
+        for name, value in ((SERVING, "sum(order_value)"), (STAGING, "sum(order_value)"), (LEDGER, "NULL"))
+    ]
+    return spark.newSession().sql(" UNION ALL ".join(totals))
+
+
 def daily_landing_volume(spark: SparkSession, root: str, late_days: int = 2) -> DataFrame:
     """Per UTC landing date: objects and bytes landed, trade files, late trade files, empty objects.
 

@@ -21,6 +21,12 @@ PROCESSED_SCHEMA = T.StructType(
     ]
 )
 
+# Where a lake row came from; stored after the trade's own columns, null in rows written without it.
+SOURCE_COLUMNS = ["file_path", "line_no"]
+LAKE_SCHEMA = T.StructType(
+    [*PROCESSED_SCHEMA.fields[:-1], T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()), PROCESSED_SCHEMA["yyyymmdd"]]
+)
+
 # Text of landed CSV objects, one row per line; line 1 is the header.
 RAW_LINES_SCHEMA = T.StructType(
     [
@@ -70,6 +76,10 @@ LEDGER_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType(), False), T.StructField("load_time", T.TimestampType())]
 )
 
+AUDIT_SCHEMA = T.StructType(
+    [T.StructField("label", T.StringType()), T.StructField("load_type", T.StringType()), T.StructField("load_time", T.TimestampType())]
+)
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),

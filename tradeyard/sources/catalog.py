@@ -12,7 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeyard.schemas import PROCESSED_SCHEMA
+from tradeyard.schemas import AUDIT_SCHEMA, LEDGER_SCHEMA, PROCESSED_SCHEMA
+from tradeyard.sinks.store import TableStore
 from tradeyard.sources.files import escape_glob, qualified, real_path
 
 PROCESSED_DDL_COLUMNS = ", ".join(
@@ -85,30 +86,27 @@ def infer_raw_schema(spark: SparkSession, table: str, path: str, files: str = "*
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string, is_partition boolean")
 
 
-SERVING_DDL = (
-    "trade_id BIGINT, xid VARCHAR(50), price DECIMAL(18,4), quantity INT, "
-    "timestamp_eastern TIMESTAMP_NTZ, order_value DECIMAL(29,4), yyyymmdd STRING"
-)
+TABLES = {
+    "trades": PROCESSED_SCHEMA,
+    "staging_trades": PROCESSED_SCHEMA,
+    "etl_control": LEDGER_SCHEMA,
+    "load_audit": AUDIT_SCHEMA,
+}
 
 
-def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
-    """Create the serving, staging, ledger and audit tables as Parquet catalog tables.
+def create_tables(spark: SparkSession, database: str, location: str) -> TableStore:
+    """Create the serving, staging, ledger and audit tables, open to SQL in ``database``.
 
-    Spark tables carry no primary key; the key rule of ``trades`` and
-    ``staging_trades`` (one row per ``trade_id``) is checked by
-    :func:`tradeyard.operators.merge.key_violations` and kept by the loaders.
+    Tables that exist below ``location`` are kept as they are. Loads that are given the
+    returned store write to these tables, and every load shows under the same names.
+    There is no primary key; the rule of ``trades`` (one row per ``trade_id``) is checked
+    by :func:`tradeyard.operators.merge.key_violations` and kept by the loaders.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    base = location.rstrip("/")
-    ddl = {
-        "trades": SERVING_DDL,
-        "staging_trades": SERVING_DDL,
-        "etl_control": "file_name STRING, load_time TIMESTAMP",
-        "load_audit": "label STRING, load_type STRING, load_time TIMESTAMP",
-    }
-    for name, columns in ddl.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet LOCATION '{base}/{name}'")
-    return [f"{database}.{n}" for n in ddl]
+    store = TableStore(spark, location, database)
+    for name, schema in TABLES.items():
+        store.seed(name, spark.createDataFrame([], schema))
+    return store
 
 
 def count_rows(spark: SparkSession, table: str) -> int:

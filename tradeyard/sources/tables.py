@@ -43,3 +43,7 @@ def trades_current(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trades_current").select(
         "trade_id", "xid", "price", "quantity", "timestamp_eastern", "order_value", "yyyymmdd"
     )
+
+
+def load_runs(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "load_runs").select("run_id", "started_at", "load_type")
