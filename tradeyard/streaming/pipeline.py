@@ -16,9 +16,8 @@ from tradeyard.operators.curate import Curation
 from tradeyard.operators.ledger import record_loaded
 from tradeyard.operators.merge import latest_per_key, upsert
 from tradeyard.schemas import LEDGER_SCHEMA, PROCESSED_COLUMNS, PROCESSED_SCHEMA
-from tradeyard.sinks.lake import write_processed, write_quarantine
 from tradeyard.sinks.store import TableStore
-from tradeyard.streaming.ingest import BatchMarkers
+from tradeyard.streaming.ingest import BatchMarkers, append_curated
 
 SERVING = "trades"
 LEDGER = "etl_control"
@@ -30,11 +29,11 @@ def _curate_and_load(store: TableStore, processed_root: str, quarantine_root: st
             return
         lines = batch.persist()
         try:
+            repeated = markers.begin(batch_id)
             c = Curation(lines).with_staged_checks(f"checked-lines-{batch_id}")
+            append_curated(c, processed_root, quarantine_root, repeated)
             rows = c.rows.persist()
-            write_quarantine(c.quarantine.unionByName(c.refused_lines), quarantine_root)
             if not rows.isEmpty():
-                write_processed(rows, processed_root)
                 updates = latest_per_key(rows, ["trade_id"], [F.col("file_path").desc()]).select(*PROCESSED_COLUMNS)
                 store.replace(SERVING, upsert(store.read(SERVING, PROCESSED_SCHEMA), updates))
                 ledger = store.read(LEDGER, LEDGER_SCHEMA)
