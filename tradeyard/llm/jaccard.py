@@ -6,8 +6,9 @@ groups of the smaller count bounds the overlap of two texts from above, for
 points and for the boxes around them alike.
 
 1. Equal sets become one node, so copies cost one row each from then on.
-2. Two sets that are similar enough share one of the first n-grams of either,
-   in any fixed order. Each node is filed under those n-grams, common ones last.
+2. Two sets that are similar enough share several of the first n-grams of either,
+   in any fixed order. Each node is filed under those n-grams, common ones last. Nodes
+   that meet others under too few of them are dropped: they share a passage at most.
 3. Nodes filed together are cut into tiles, the leaves of the tree. Tiles whose
    boxes cannot overlap enough are never compared; within the others the same
    bound picks the pairs to verify on the whole sets.
@@ -25,16 +26,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeyard.llm.components import components, sorted_groups
 from tradeyard.llm.words import mix, split_words, text_slices, word_hashes
-from tradeyard.sinks.stage import staged
+from tradeyard.sinks.stage import staged, staged_result
 
 GROUPS = 128
 TILE = 2048
-HUBS = 8
+HUBS = 4
+EXTRA = 10  # per cent of a set's n-grams that it is filed under beyond the fewest that do
 COMMON = 100_000  # n-grams known to be common, at most; any others count as rare
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,8 +106,18 @@ def common_ngrams(documents: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
     return grams[order], count[order]
 
 
+def least_shared(percent: int) -> Column:
+    """How many of the n-grams that a set of ``n`` is filed under it has in common with any similar set.
+
+    Of two similar sets, the first ``k`` n-grams that both hold are among the first
+    ``n - overlap + k`` of each. ``k`` is the smaller of the two sets' extra shares, and
+    no similar set has fewer than ``percent`` per cent of the other's n-grams.
+    """
+    return F.expr(f"greatest(1, (n * {percent} + 99) div 100 * {EXTRA} div 100)")
+
+
 def _profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, the node of its set, set size, group counts, and the n-grams it is filed under."""
+    """``doc_id``, a hash of the text, the node of its set, set size, group counts, and the n-grams it is filed under."""
     common = documents.sparkSession.sparkContext.broadcast(common_ngrams(documents, size))
 
     def profile(texts: pa.Array) -> pa.Array:
@@ -120,15 +132,15 @@ def _profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
                 known = np.where(grams[at] == own, times[at], 0)
                 own = own[np.argsort(known, kind="stable")]
-            files.append(own[: n - -(-n * percent // 100) + 1] if n else own)
+            files.append(own[: n - -(-n * percent // 100) + max(1, n * EXTRA // 100)] if n else own)
         return pa.StructArray.from_arrays(
             [pa.array(_signed(np.array(nodes, np.uint64))), pa.array(sizes, pa.int64()), _lists(counts, np.int32), _lists([_signed(f) for f in files], np.int64)],
             ["node", "n", "counts", "files"],
         )
 
     kind = "node long, n long, counts array<int>, files array<long>"
-    found = documents.select("doc_id", F.arrow_udf(profile, kind).asNondeterministic()("text").alias("p"))
-    return staged(found.select("doc_id", "p.*"), "profiles")
+    found = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.arrow_udf(profile, kind).asNondeterministic()("text").alias("p"))
+    return staged(found.select("doc_id", "text_hash", "p.*"), "profiles")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,14 +271,21 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     with a null ``doc_id`` takes part and gets the component of its text. Repeated
     rows stay and share a component.
     """
+    return staged_result(lambda: _grouped(documents, size, percent), "near-copies")
+
+
+def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
     profiles = _profiles(documents, size, percent)
     filed = profiles.where("n > 0").select(F.explode("files").alias("file"), "node")
     shared = staged(filed.repartition("file").sortWithinPartitions("file", "node").mapInArrow(_shared, "file long, node long"), "shared")
+    met = shared.groupBy("node").agg(F.count("*").alias("met")).join(profiles.select("node", "n").distinct(), "node")
+    shared = staged(shared.join(met.where(F.col("met") >= least_shared(percent)).select("node"), "node", "left_semi").select("file", "node"), "shared")
     # n-grams of one passage file the same nodes together again and again: keep one file of each kind
     kinds = shared.groupBy("file").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+    kinds = kinds.where("held > 1")
     shared = shared.join(kinds.groupBy("held", "x", "y").agg(F.min("file").alias("file")).select("file"), "file", "left_semi")
     nodes = profiles.join(shared.select("node").distinct(), "node", "left_semi")
-    nodes = staged(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")), "nodes")
+    nodes = staged(nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("document"), F.first("counts").alias("counts")), "nodes")
     filed = staged(shared.join(nodes.select("node", "counts"), "node"), "filed")
 
     def sets_of(pairs: DataFrame, part: int) -> DataFrame:
@@ -278,11 +297,14 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
             kept = [_signed(x[x < np.uint64((1 << 64) // part - 1)] if part > 1 else x) for x in sets]
             return pa.StructArray.from_arrays([pa.array(ids), pa.array(list(map(len, sets)), pa.int64()), _lists(kept, np.int64)], ["node", "n", "grams"])
 
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-        wanted = staged(wanted.select("doc_id").sort("doc_id"), "wanted")  # of known size, so that texts stay in place while it is small
-        texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+        named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        wanted = named.join(nodes.select("node", "document.*"), "node").select(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_text"))
+        wanted = staged(wanted.sort("wanted_id"), "wanted")  # of known size, so that texts stay in place while it is small
+        own = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_text"))
+        texts = documents.select("doc_id", "text").join(wanted, own, "left_semi")
         made = F.arrow_udf(grams, "node long, n long, grams array<long>").asNondeterministic()
-        return staged(texts.select(made("text").alias("made")).select("made.*"), "sets")
+        # rows that repeat a document give its set again
+        return staged(texts.select(made("text").alias("made")).select("made.*").dropDuplicates(["node"]), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that reach the threshold. An eighth of each set, compared exactly, with all
