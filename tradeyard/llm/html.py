@@ -94,10 +94,29 @@ class TreeBuilder(HTMLParser):
                 return
 
 
+def keep_wrappers(root: Node) -> None:
+    """Take elements for content again that their class or tag marks as asides, if they hold
+    most of a page's text and an article, its title or the main element."""
+    order, steps = [], [root]
+    while steps:
+        node = steps.pop()
+        order.append(node)
+        steps.extend(x for x in node.children if isinstance(x, Node) and x.tag not in HIDDEN)
+    size, leads = {}, {}
+    for node in reversed(order):
+        own = [x for x in node.children if isinstance(x, Node) and x.tag not in HIDDEN]
+        size[node] = sum(size[x] for x in own) + sum(len(x.strip()) for x in node.children if isinstance(x, str))
+        leads[node] = any(x.tag in ("h1", "main", "article") or leads[x] for x in own)
+    for node in order:
+        if node.aside and leads[node] and 2 * size[node] > size[root] and node.tag not in ("nav", "footer", "aside") and "comment" not in node.kind.lower():
+            node.aside = False
+
+
 def parse(html: str | None) -> Node:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    keep_wrappers(builder.root)
     return builder.root
 
 
