@@ -36,6 +36,7 @@ from tradeyard.sinks.stage import staged, staged_result
 GROUPS = 128
 TILE = 2048
 HUBS = 4
+SMALL = 8  # files of so many nodes are compared whole at once
 EXTRA = 10  # per cent of a set's n-grams that it is filed under beyond the fewest that do
 COMMON = 100_000  # n-grams known to be common, at most; any others count as rare
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -168,6 +169,22 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield keep(held)
 
 
+def _first_files(shared: DataFrame) -> DataFrame:
+    """The files in which each node has to be compared: ``file`` and ``node``.
+
+    N-grams of one passage file the same nodes together again and again: one file of
+    each such kind stays and weighs as much as all of them. Two similar nodes share a
+    weight of ``least`` or more, so in any order of files the first one that they share
+    is followed, itself included, by at least that weight in the list of either. Files
+    after that point go; the order puts the smallest files first.
+    """
+    files = shared.groupBy("file").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+    kinds = files.where("held > 1").groupBy("held", "x", "y").agg(F.min("file").alias("file"), F.count("*").alias("weight"))
+    onwards = Window.partitionBy("node").orderBy(F.desc("held"), F.desc("file"))
+    placed = shared.join(kinds.select("file", "held", "weight"), "file").withColumn("left", F.sum("weight").over(onwards))
+    return placed.where("left >= least").select("file", "node")
+
+
 def needed_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """The smallest overlap of sets of these sizes that reaches the threshold."""
     return -(-percent * (a + b) // (100 + percent))
@@ -200,7 +217,7 @@ def tile_pairs(points: np.ndarray, left: np.ndarray, right: np.ndarray, percent:
     return np.concatenate(found)
 
 
-def _boxes(placed: DataFrame) -> DataFrame:
+def _boxes(placed: DataFrame, vectors: DataFrame) -> DataFrame:
     """For each tile the largest count in every group and the smallest set size."""
 
     def box(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,36 +228,38 @@ def _boxes(placed: DataFrame) -> DataFrame:
                 ["file", "tile", "top", "low"],
             )
 
-    rows = placed.select("file", "tile", "counts").repartition("file", "tile").sortWithinPartitions("file", "tile")
-    return rows.mapInArrow(box, "file long, tile long, top array<int>, low long")
+    rows = placed.select("file", "tile", "node").join(vectors, "node").select("file", "tile", "counts")
+    return rows.repartition("file", "tile").sortWithinPartitions("file", "tile").mapInArrow(box, "file long, tile long, top array<int>, low long")
 
 
 def _points(group: pa.Table) -> np.ndarray:
     return group["counts"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
 
 
-def _candidates(filed: DataFrame, percent: int, hubs: bool) -> DataFrame:
+def _candidates(filed: DataFrame, vectors: DataFrame, percent: int, hubs: bool) -> DataFrame:
     """Pairs of unconnected nodes, filed together, whose count vectors may overlap enough.
 
-    ``filed`` has ``file``, ``node``, ``root`` and ``counts``. With ``hubs`` each
-    file's nodes are compared with ``HUBS`` of them only.
+    ``filed`` has ``file``, ``node`` and ``root``, ``vectors`` each node's ``counts``.
+    With ``hubs`` each file's nodes are compared with ``HUBS`` of them only. A hash
+    deals the nodes of a file to its tiles, so no task ever holds a whole file.
     """
-    order = Window.partitionBy("file").orderBy(F.xxhash64("node"), "node")
-    placed = filed.withColumn("place", F.row_number().over(order) - 1).withColumn("tile", F.floor(F.col("place") / TILE))
-    several = placed.where("tile > 0").select("file", F.col("tile").alias("other")).distinct()
+    chosen = F.array_distinct(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(HUBS)]))
+    files = filed.groupBy("file").agg(F.count("*").alias("held"), *([chosen.alias("hubs")] if hubs else [])).withColumn("tiles", F.ceil(F.col("held") / TILE))
+    placed = filed.join(files, "file").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
     if hubs:
-        within = placed.withColumn("side", (F.col("place") >= HUBS).cast("int"))
-        between = placed.where(f"place < {HUBS}").withColumn("side", F.lit(0)).join(several, "file").withColumn("tile", F.col("other"))
+        # the few nodes that all others meet go to every tile; in a small file all meet all
+        placed = placed.withColumn("side", ((F.col("held") > SMALL) & ~F.array_contains("hubs", F.col("node"))).cast("int"))
+        everywhere = F.when(F.col("side") == 0, F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).otherwise(F.array("tile"))
+        work = placed.select("file", "node", "root", "side", F.explode(everywhere).alias("tile")).withColumn("other", F.col("tile"))
     else:
-        within = placed.withColumn("side", F.lit(0))
-        boxes = _boxes(placed.join(several.select("file").distinct(), "file", "left_semi"))
+        within = placed.withColumn("side", F.lit(0)).withColumn("other", F.col("tile"))
+        boxes = _boxes(placed.where("tiles > 1"), vectors)
         bound = "aggregate(zip_with(top, top2, (x, y) -> least(x, y)), 0, (x, y) -> x + y)"
         near = boxes.join(boxes.selectExpr("file", "tile other", "top top2", "low low2"), "file").where("tile < other")
         near = near.where(f"{bound} * {100 + percent} >= {percent} * (low + low2)").select("file", "tile", "other")
-        between = placed.join(near, ["file", "tile"]).withColumn("side", F.lit(0)).unionByName(
-            placed.withColumnRenamed("tile", "other").join(near, ["file", "other"]).withColumn("side", F.lit(1))
-        )
-    work = within.withColumn("other", F.col("tile")).unionByName(between)
+        left = placed.join(near, ["file", "tile"]).withColumn("side", F.lit(0))
+        right = placed.withColumnRenamed("tile", "other").join(near, ["file", "other"]).withColumn("side", F.lit(1))
+        work = within.unionByName(left).unionByName(right)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, 3):
@@ -256,8 +275,8 @@ def _candidates(filed: DataFrame, percent: int, hubs: bool) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
 
     keys = ["file", "tile", "other"]
-    rows = work.select(*keys, "side", "node", "root", "counts").repartition(*keys).sortWithinPartitions(*keys)
-    return rows.mapInArrow(search, "a long, b long").distinct()
+    rows = work.select(*keys, "side", "node", "root").join(vectors, "node").select(*keys, "side", "node", "root", "counts")
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long").distinct()
 
 
 def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -279,14 +298,12 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
     filed = profiles.where("n > 0").select(F.explode("files").alias("file"), "node")
     shared = staged(filed.repartition("file").sortWithinPartitions("file", "node").mapInArrow(_shared, "file long, node long"), "shared")
     met = shared.groupBy("node").agg(F.count("*").alias("met")).join(profiles.select("node", "n").distinct(), "node")
-    shared = staged(shared.join(met.where(F.col("met") >= least_shared(percent)).select("node"), "node", "left_semi").select("file", "node"), "shared")
-    # n-grams of one passage file the same nodes together again and again: keep one file of each kind
-    kinds = shared.groupBy("file").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-    kinds = kinds.where("held > 1")
-    shared = shared.join(kinds.groupBy("held", "x", "y").agg(F.min("file").alias("file")).select("file"), "file", "left_semi")
-    nodes = profiles.join(shared.select("node").distinct(), "node", "left_semi")
+    met = met.withColumn("least", least_shared(percent)).where("met >= least").select("node", "least")
+    shared = staged(shared.join(met, "node").select("file", "node", "least"), "shared")
+    filed = staged(_first_files(shared), "filed")
+    nodes = profiles.join(filed.select("node").distinct(), "node", "left_semi")
     nodes = staged(nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("document"), F.first("counts").alias("counts")), "nodes")
-    filed = staged(shared.join(nodes.select("node", "counts"), "node"), "filed")
+    vectors = nodes.select("node", "counts")
 
     def sets_of(pairs: DataFrame, part: int) -> DataFrame:
         """``node``, ``n`` and the n-grams of the texts that the pairs name: one in ``part`` of them by hash."""
@@ -318,12 +335,12 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
             pairs = staged(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "verified")
         return pairs
 
-    links = verified(_candidates(filed.withColumn("root", F.col("node")), percent, hubs=True))
+    links = verified(_candidates(filed.withColumn("root", F.col("node")), vectors, percent, hubs=True))
     roots = components(links)
     rooted = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = rooted.groupBy("file").agg(F.count("*").alias("held"), F.min("root").alias("low"), F.max("root").alias("high"))
-    rooted = rooted.join(apart.where(f"held > {HUBS + 1} and low <> high").select("file"), "file", "left_semi")
-    rest = verified(_candidates(rooted, percent, hubs=False))
+    rooted = rooted.join(apart.where(f"held > {SMALL} and low <> high").select("file"), "file", "left_semi")
+    rest = verified(_candidates(rooted, vectors, percent, hubs=False))
     if not rest.isEmpty():
         roots = components(links.union(rest))
 
