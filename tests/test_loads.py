@@ -188,3 +188,26 @@ def test_crash_between_table_and_ledger_repeats_an_idempotent_upsert(spark, scra
     monkeypatch.setattr(TableStore, "append", real_append)
     assert loads.load_files(spark, lines, land, store).first().files_processed == 1
     assert prices(store) == [(1, 10), (2, 20)] and ledger_names(store) == list(files)
+
+
+def test_withdrawals(spark, scratch):
+    a, b, c = (f"raw/yyyymmdd=2026040{k}/{n}.csv" for k, n in ((1, "a"), (2, "b"), (3, "c")))
+    files = {a: trade_file([(1, 10), (2, 20)]), b: trade_file([(2, 21), (3, 30)]), c: trade_file([(2, 22), (4, 40)])}
+    lines, inventory = lines_df(spark, files), landed(spark, list(files))
+    write_processed(Curation(lines).rows, f"{scratch}/lake")
+
+    def after(*steps):
+        store = TableStore(spark, f"{scratch}/{len(steps)}-{hash(steps)}")
+        loads.load_files(spark, lines, inventory, store)
+        for keys in steps:
+            loads.withdraw_files(spark, landed(spark, keys), f"{scratch}/lake", store)
+        return store
+
+    assert prices(after(())) == [(1, 10), (2, 22), (3, 30), (4, 40)]
+    assert prices(after((c,))) == [(1, 10), (2, 21), (3, 30)]
+    store = after((c,), (b,), (c,))
+    assert prices(store) == prices(after((b, c))) == [(1, 10), (2, 20)]
+    # Later loads of either kind leave the files out.
+    loads.load_files(spark, lines, inventory, store, "FULL")
+    loads.load_staged(spark, f"{scratch}/lake", store)
+    assert prices(store) == [(1, 10), (2, 20)]

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from tradeyard.plans import curation, events, loads, publish, reports, sql
+from tradeyard.plans import curation, events, history, loads, publish, reports, sql
 
 QUERIES = {
     "curate_trade_files": curation.curate_trade_files,
@@ -45,6 +45,9 @@ QUERIES = {
     "reconcile_serving_table": loads.reconcile_serving_table,
     "serving_value_consistency": loads.serving_value_consistency,
     "refresh_daily_summary_after_load": loads.refresh_daily_summary_after_load,
+    "withdraw_trade_files": loads.withdraw_trade_files,
+    "trace_serving_rows_to_lines": history.trace_serving_rows_to_lines,
+    "restated_daily_summary": history.restated_daily_summary,
     "duplicate_file_content": loads.duplicate_file_content,
     "ledger_reconciliation": loads.ledger_reconciliation,
     "file_arrival_latency": loads.file_arrival_latency,

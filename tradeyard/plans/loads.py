@@ -40,6 +40,7 @@ from tradeyard.operators.merge import (
     null_safe_differs,
     upsert,
 )
+from tradeyard.operators.withdraw import without_files
 from tradeyard.plans.zone import LandingZone, latest_of
 from tradeyard.schemas import AUDIT_SCHEMA, LAKE_SCHEMA, LEDGER_SCHEMA, PROCESSED_COLUMNS, PROCESSED_SCHEMA
 from tradeyard.session import new_work_dir
@@ -51,6 +52,7 @@ from tradeyard.sources.catalog import create_tables
 SERVING = "trades"
 LEDGER = "etl_control"
 AUDIT = "load_audit"
+WITHDRAWN = "withdrawn_files"
 STAGING = "staging_trades"
 
 AUDIT_ROWS = {"FULL": ("FULL_LOAD", "FULL"), "INCREMENTAL": ("INCREMENTAL", "INCREMENTAL")}
@@ -258,6 +260,8 @@ def load_files(spark: SparkSession, lines, landed: DataFrame, store: TableStore,
     bounded list the driver holds.
     """
     files = trade_files(landed)
+    if store.exists(WITHDRAWN):
+        files = files.join(store.read(WITHDRAWN).select(F.col("file_path").alias("object_key")), "object_key", "left_anti")
     ledger = store.read(LEDGER, LEDGER_SCHEMA)
     selected = files if is_full(load_type) else pending_files(files, ledger)
     selected_keys = selected.select(F.col("object_key").alias("file_path"))
@@ -285,7 +289,7 @@ def load_staged(spark: SparkSession, processed_root: str, store: TableStore,
     Lake rows that name no source file come before all others, later folder dates and
     trade times first.
     """
-    lake = spark.read.schema(LAKE_SCHEMA).option("basePath", processed_root).parquet(processed_root)
+    lake = remaining_lake(spark, processed_root, store)
     if not is_full(load_type):
         order = [F.col("file_path").desc_nulls_last(), F.col("yyyymmdd").desc(), F.col("timestamp_eastern").desc()]
         lake = latest_per_key(lake, ["trade_id"], order)
@@ -301,6 +305,45 @@ def load_staged(spark: SparkSession, processed_root: str, store: TableStore,
     return spark.createDataFrame([("SUCCESS", load_type)], "status string, load_type string")
 
 
+def _lake(spark: SparkSession, processed_root: str) -> DataFrame:
+    return spark.read.schema(LAKE_SCHEMA).option("basePath", processed_root).parquet(processed_root)
+
+
+def remaining_lake(spark: SparkSession, processed_root: str, store: TableStore) -> DataFrame:
+    """The processed lake without the rows of withdrawn files."""
+    lake = _lake(spark, processed_root)
+    return lake.join(store.read(WITHDRAWN), "file_path", "left_anti").select(*lake.columns) if store.exists(WITHDRAWN) else lake
+
+
+def withdraw_files(spark: SparkSession, keys: DataFrame, processed_root: str, store: TableStore) -> None:
+    """Undo the delivery of the files in ``keys.object_key``.
+
+    They are first recorded in the table of withdrawn files, which every load and
+    :func:`remaining_lake` leave out; so their rows are gone from the processed data at
+    once and no data file is rewritten. Then the serving table gets back the rows that
+    they had replaced. A withdrawal that was stopped between the two is completed by
+    repeating it. The raw files stay.
+    """
+    gone = keys.select(F.col("object_key").alias("file_path"), F.current_timestamp().alias("withdrawn_at")).dropDuplicates(["file_path"])
+    if store.exists(WITHDRAWN):
+        gone = gone.join(store.read(WITHDRAWN), "file_path", "left_anti")
+    store.append(WITHDRAWN, gone)
+    withdrawn = store.read(WITHDRAWN).select("file_path")
+    store.replace(SERVING, without_files(store.read(SERVING, PROCESSED_SCHEMA), _lake(spark, processed_root), withdrawn))
+
+
+def withdraw_trade_files(spark: SparkSession, root: str, feed: str = "otcdesk_") -> DataFrame:
+    """Load every trade file, withdraw those whose name begins with ``feed``, and read the serving table."""
+    z = LandingZone(spark, root)
+    work = new_work_dir(spark, "withdrawal")
+    store = TableStore(spark, f"{work}/tables")
+    write_processed(z.landed_rows, f"{work}/processed")
+    load_staged(spark, f"{work}/processed", store)
+    name = F.regexp_extract("object_key", "^raw/yyyymmdd=[0-9]{8}/(.*)$", 1)
+    withdraw_files(spark, z.trade_files.where(name.startswith(feed)), f"{work}/processed", store)
+    return store.read(SERVING, PROCESSED_SCHEMA)
+
+
 def tables_in_sql_after_load(spark: SparkSession, root: str, database: str = "default") -> DataFrame:
     """Run a ledger load and a staged load on tables kept in ``database``, then read these by name.
 
