@@ -305,14 +305,13 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
     nodes = staged(nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("document"), F.first("counts").alias("counts")), "nodes")
     vectors = nodes.select("node", "counts")
 
-    def sets_of(pairs: DataFrame, part: int) -> DataFrame:
-        """``node``, ``n`` and the n-grams of the texts that the pairs name: one in ``part`` of them by hash."""
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        """``node``, ``n`` and the n-grams of the texts that the pairs name."""
 
         def grams(texts: pa.Array) -> pa.Array:
             sets = list(ngram_sets(texts, size))
             ids = _signed(np.array([node_of(x) for x in sets], np.uint64))
-            kept = [_signed(x[x < np.uint64((1 << 64) // part - 1)] if part > 1 else x) for x in sets]
-            return pa.StructArray.from_arrays([pa.array(ids), pa.array(list(map(len, sets)), pa.int64()), _lists(kept, np.int64)], ["node", "n", "grams"])
+            return pa.StructArray.from_arrays([pa.array(ids), pa.array(list(map(len, sets)), pa.int64()), _lists(list(map(_signed, sets)), np.int64)], ["node", "n", "grams"])
 
         named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = named.join(nodes.select("node", "document.*"), "node").select(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_text"))
@@ -324,16 +323,12 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
         return staged(texts.select(made("text").alias("made")).select("made.*").dropDuplicates(["node"]), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the threshold. An eighth of each set, compared exactly, with all
-        the rest taken as common, rules out unrelated texts of any length; whole sets decide."""
+        """The pairs whose whole sets reach the threshold."""
         pairs = staged(pairs, "pairs")
-        for part in (8, 1):
-            sets = sets_of(pairs, part)
-            a, b = sets.selectExpr("node a", "n n1", "grams x"), sets.selectExpr("node b", "n n2", "grams y")
-            overlap = "size(array_intersect(x, y)) + least(n1 - size(x), n2 - size(y))"
-            enough = f"({overlap}) * {100 + percent} >= {percent} * (n1 + n2)"
-            pairs = staged(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "verified")
-        return pairs
+        sets = sets_of(pairs)
+        a, b = sets.selectExpr("node a", "n n1", "grams x"), sets.selectExpr("node b", "n n2", "grams y")
+        enough = f"size(array_intersect(x, y)) * {100 + percent} >= {percent} * (n1 + n2)"
+        return staged(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "verified")
 
     links = verified(_candidates(filed.withColumn("root", F.col("node")), vectors, percent, hubs=True))
     roots = components(links)
