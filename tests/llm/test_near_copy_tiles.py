@@ -35,17 +35,12 @@ def test_groups_across_tiles(spark, monkeypatch):
     assert len(set(root)) > 4  # some copies are too far from all others
 
 
-def test_pairs_come_from_their_first_common_file_and_share_enough_weight():
-    # files of each row in one order everywhere; this group is file 7
-    files = [[3, 7, 9], [3, 7], [5, 7, 9], [7], [7, 9, 11]]
-    weights = [[2, 1, 4], [2, 1], [1, 1, 4], [1], [1, 4, 2]]
-    group = pa.table({"file": [7] * 5, "files": files, "weights": pa.array(weights, pa.list_(pa.int64())), "least": [3, 1, 5, 1, 6]})
-    pairs = np.array([(i, j) for i in range(5) for j in range(i + 1, 5)])
-    expected = []
-    for i, j in pairs.tolist():
-        common = [f for f in files[i] if f in files[j]]
-        weight = sum(w for f, w in zip(files[i], weights[i]) if f in common)
-        if common[0] == 7 and weight >= max(group["least"][i].as_py(), group["least"][j].as_py()):
-            expected.append([i, j])
-    assert jaccard.first_meetings(group, pairs).tolist() == expected == [[0, 2], [1, 3]]
-    assert jaccard.first_meetings(group, pairs[:0]).tolist() == []
+def test_rows_with_a_common_value():
+    rng = random.Random(2)
+    lists = [rng.sample(range(60), rng.randrange(9)) for _ in range(40)]
+    pairs = np.array([(i, j) for i in range(40) for j in range(i + 1, 40)])
+    expected = [bool(set(lists[i]) & set(lists[j])) for i, j in pairs.tolist()]
+    column = pa.array(lists, pa.list_(pa.int64()))
+    assert jaccard.share_any(column, pairs).tolist() == jaccard.share_any(column, pairs, block=4).tolist() == expected
+    assert jaccard.share_any(column, pairs[:0]).tolist() == []
+    assert not jaccard.share_any(pa.array([[], []], pa.list_(pa.int64())), np.array([[0, 1]])).any()

@@ -170,53 +170,19 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _first_files(shared: DataFrame) -> DataFrame:
-    """The files of each node: ``file``, ``node``, ``held`` (nodes in the file), ``weight``, ``least``
-    and ``compared``, whether the node has to be compared there.
+    """The files in which each node has to be compared: ``file`` and ``node``.
 
     N-grams of one passage file the same nodes together again and again: one file of
     each such kind stays and weighs as much as all of them. Two similar nodes share a
     weight of ``least`` or more, so in any order of files the first one that they share
-    is followed, itself included, by at least that weight in the list of either. Nodes are
-    not compared in files after that point; the order puts the smallest files first.
+    is followed, itself included, by at least that weight in the list of either. Files
+    after that point go; the order puts the smallest files first.
     """
     files = shared.groupBy("file").agg(F.count("*").alias("held"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
     kinds = files.where("held > 1").groupBy("held", "x", "y").agg(F.min("file").alias("file"), F.count("*").alias("weight"))
     onwards = Window.partitionBy("node").orderBy(F.desc("held"), F.desc("file"))
-    placed = shared.join(kinds.select("file", "held", "weight"), "file")
-    return placed.withColumn("compared", F.sum("weight").over(onwards) >= F.col("least"))
-
-
-def _weight_together(pairs: np.ndarray, node: np.ndarray, file: np.ndarray, weight: np.ndarray, block: int = 1024) -> np.ndarray:
-    """For each pair of nodes the weight of the files that both are in; ``node``, ``file`` and ``weight`` list all files of all nodes."""
-    (left, i), (right, j) = (np.unique(pairs[:, k], return_inverse=True) for k in (0, 1))
-    _, file, times = np.unique(file, return_inverse=True, return_counts=True)
-    often = times > 1
-    node, weight, file = node[often[file]], weight[often[file]], (np.cumsum(often) - 1)[file[often[file]]]
-    total = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, int(often.sum()), block):
-        here = (file >= start) & (file < start + block)
-        held = np.zeros((int(pairs.max()) + 1 if len(pairs) else 0, block), np.float32)
-        known = here & (node < len(held))
-        held[node[known], file[known] - start] = weight[known]
-        total += held[left] @ (held[right] > 0).astype(np.float32).T
-    return total[i, j]
-
-
-def first_meetings(group: pa.Table, pairs: np.ndarray) -> np.ndarray:
-    """The pairs of rows that meet in no earlier file and in files of enough weight to be similar.
-
-    All rows are of one ``file``; ``files`` lists the files of each row's node, in the same order everywhere.
-    """
-    files = group["files"].combine_chunks()
-    lengths = files.value_lengths().to_numpy(zero_copy_only=False)
-    node = np.repeat(np.arange(len(lengths)), lengths)
-    file = files.flatten().to_numpy(zero_copy_only=False)
-    weight = group["weights"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    this = np.flatnonzero(file == group["file"][0].as_py())
-    earlier = np.arange(len(file)) < this[node]
-    pairs = pairs[_weight_together(pairs, node[earlier], file[earlier], weight[earlier]) == 0]
-    least = group["least"].to_numpy()[pairs].max(1)
-    return pairs[_weight_together(pairs, node[~earlier], file[~earlier], weight[~earlier]) >= least]
+    placed = shared.join(kinds.select("file", "held", "weight"), "file").withColumn("left", F.sum("weight").over(onwards))
+    return placed.where("left >= least").select("file", "node")
 
 
 def needed_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -270,14 +236,31 @@ def _points(group: pa.Table) -> np.ndarray:
     return group["counts"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
 
 
+def share_any(lists: pa.ListArray, pairs: np.ndarray, block: int = 1024) -> np.ndarray:
+    """For each pair of rows whether their lists have a value in common."""
+    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    _, value, times = np.unique(lists.flatten().to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
+    often = times[value] > 1
+    row, (_, value) = row[often], np.unique(value[often], return_inverse=True)
+    (left, i), (right, j) = (np.unique(pairs[:, k], return_inverse=True) for k in (0, 1))
+    common = np.zeros(len(pairs), bool)
+    for start in range(0, int(value.max(initial=-1)) + 1, block):
+        here = (value >= start) & (value < start + block)
+        held = np.zeros((len(lengths), block), np.float32)
+        held[row[here], value[here] - start] = 1
+        common |= (held[left] @ held[right].T)[i, j] > 0
+    return common
+
+
 def _candidates(filed: DataFrame, vectors: DataFrame, percent: int, hubs: bool) -> DataFrame:
     """Pairs of unconnected nodes, filed together, whose count vectors may overlap enough.
 
     ``filed`` has ``file``, ``node`` and ``root``, ``vectors`` each node's ``counts``.
-    With ``hubs`` each file's nodes are compared with ``HUBS`` of them only. Without, each
-    pair comes from the first file that both nodes are in, for which ``vectors`` also has
-    each node's ``files`` with their ``weights``, and ``least``. A hash deals the nodes of a
-    file to its tiles, so no task ever holds a whole file.
+    With ``hubs`` each file's nodes are compared with ``HUBS`` of them only. Without, a
+    pair comes only from the lowest file that both nodes are in; for that, ``vectors``
+    also has the sorted ``files`` of each node. A hash deals the nodes of a file to its
+    tiles, so no task ever holds a whole file.
     """
     chosen = F.array_distinct(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(HUBS)]))
     files = filed.groupBy("file").agg(F.count("*").alias("held"), *([chosen.alias("hubs")] if hubs else [])).withColumn("tiles", F.ceil(F.col("held") / TILE))
@@ -307,14 +290,14 @@ def _candidates(filed: DataFrame, vectors: DataFrame, percent: int, hubs: bool)
             pairs = np.concatenate([tile_pairs(points, left, right, percent), *([tile_pairs(points, left, left, percent)] if hubs or not len(right) else [])])
             a, b = node[pairs[:, 0]], node[pairs[:, 1]]
             pairs = pairs[(root[pairs[:, 0]] != root[pairs[:, 1]]) & ((a < b) | (side[pairs[:, 0]] != side[pairs[:, 1]]))]
-            if not hubs and len(pairs):
-                pairs = first_meetings(group, pairs)
+            if not hubs:
+                pairs = pairs[~share_any(group["lower"].combine_chunks(), pairs)]
             a, b = node[pairs[:, 0]], node[pairs[:, 1]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     keys = ["file", "tile", "other"]
-    known = ["counts"] if hubs else ["counts", "files", "weights", "least"]
-    rows = work.select(*keys, "side", "node", "root").join(vectors.select("node", *known), "node").select(*keys, "side", "node", "root", *known)
+    lower = [] if hubs else [F.expr("slice(files, 1, cast(array_position(files, file) as int) - 1)").alias("lower")]
+    rows = work.select(*keys, "side", "node", "root").join(vectors, "node").select(*keys, "side", "node", "root", "counts", *lower)
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long").distinct()
 
 
@@ -339,8 +322,7 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
     met = shared.groupBy("node").agg(F.count("*").alias("met")).join(profiles.select("node", "n").distinct(), "node")
     met = met.withColumn("least", least_shared(percent)).where("met >= least").select("node", "least")
     shared = staged(shared.join(met, "node").select("file", "node", "least"), "shared")
-    placed = staged(_first_files(shared), "filed")
-    filed = placed.where("compared").select("file", "node")
+    filed = staged(_first_files(shared), "filed")
     nodes = profiles.join(filed.select("node").distinct(), "node", "left_semi")
     nodes = staged(nodes.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("document"), F.first("counts").alias("counts")), "nodes")
     vectors = nodes.select("node", "counts")
@@ -374,10 +356,8 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
     roots = components(links)
     rooted = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = rooted.groupBy("file").agg(F.count("*").alias("held"), F.min("root").alias("low"), F.max("root").alias("high"))
-    rooted = rooted.join(apart.where(f"held > {SMALL} and low <> high").select("file"), "file", "left_semi")
-    met = placed.join(rooted.select("node").distinct(), "node", "left_semi")
-    met = met.groupBy("node").agg(F.first("least").alias("least"), F.sort_array(F.collect_list(F.struct("held", "file", "weight"))).alias("met"))
-    vectors = vectors.join(met.select("node", "least", F.col("met.file").alias("files"), F.col("met.weight").alias("weights")), "node")
+    rooted = staged(rooted.join(apart.where(f"held > {SMALL} and low <> high").select("file"), "file", "left_semi"), "apart")
+    vectors = vectors.join(rooted.groupBy("node").agg(F.sort_array(F.collect_list("file")).alias("files")), "node")
     rest = verified(_candidates(rooted, vectors, percent, hubs=False))
     if not rest.isEmpty():
         roots = components(links.union(rest))
