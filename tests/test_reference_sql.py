@@ -63,6 +63,7 @@ QUERIES = {
     "minute_ohlcv_bars": reports.minute_ohlcv_bars,
     "top_symbols_by_notional": reports.top_symbols_by_notional,
     "symbol_daily_returns": reports.symbol_daily_returns,
+    "symbol_return_correlation": reports.symbol_return_correlation,
     "hourly_trade_profile": reports.hourly_trade_profile,
     "symbol_rolling_7d_notional": reports.symbol_rolling_7d_notional,
     "symbol_cumulative_volume": reports.symbol_cumulative_volume,

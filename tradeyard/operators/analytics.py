@@ -105,6 +105,21 @@ def symbol_daily_returns(trades: DataFrame) -> DataFrame:
     )
 
 
+def return_correlation(returns: DataFrame, flat: float = 1e-9) -> DataFrame:
+    """Correlation of the daily returns of every two symbols that share at least two dates.
+
+    Null where the returns of either symbol differ by ``flat`` or less on those dates.
+    Symbols meet by date, and each pair is summed up before its dates are shuffled.
+    """
+    r = returns.where("daily_return is not null").select("trade_date", "xid", "daily_return")
+    both = r.toDF("trade_date", "xid_a", "a").join(r.toDF("trade_date", "xid_b", "b"), "trade_date").where("xid_a < xid_b")
+    moves = F.least(F.max("a") - F.min("a"), F.max("b") - F.min("b"))
+    corr = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))  # null, not an error, for constant returns
+    pairs = both.groupBy("xid_a", "xid_b").agg(F.count(F.lit(1)).alias("common_days"), corr.alias("corr"), moves.alias("moves"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("corr")))
+    return pairs.where("common_days >= 2").select("xid_a", "xid_b", "common_days", F.when(F.col("moves") > flat, bounded).alias("correlation"))
+
+
 def hourly_trade_profile(trades: DataFrame) -> DataFrame:
     t = _priced(trades)
     return t.groupBy(F.hour("timestamp_eastern").cast("int").alias("hour_of_day")).agg(

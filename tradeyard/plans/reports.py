@@ -47,6 +47,11 @@ def symbol_daily_returns(spark, root):
     return an.symbol_daily_returns(_serving(spark, root))
 
 
+def symbol_return_correlation(spark, root):
+    """How strongly the daily returns of every two symbols move together."""
+    return an.return_correlation(staged(symbol_daily_returns(spark, root), "returns"))
+
+
 def hourly_trade_profile(spark, root):
     """Trades and traded value by New York hour of day."""
     return an.hourly_trade_profile(_serving(spark, root))
