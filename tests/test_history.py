@@ -73,3 +73,8 @@ def test_audit_equals_a_comparison_of_tables(spark, replayed):
         wanted.add((run, kind, len(new.keys() - old), len(old.keys() & new.keys()) - same, len(old.keys() - new), same))
     found = history.load_audit_report(spark, root).collect()
     assert set(map(tuple, found)) == wanted and len(found) == len(runs)
+
+
+def test_versions_are_found_with_one_sort_of_the_rows(spark):
+    versions = history.serving_table_history(spark, data_dir("odd"))
+    assert "SortAggregate" not in versions._jdf.queryExecution().executedPlan().toString()

@@ -84,11 +84,13 @@ def table_versions(current: DataFrame, rows: DataFrame, files: DataFrame, ledger
     refresh = F.struct(*map(F.lit, refresh)) if refresh else F.lit(None)
     own = F.struct(F.lit(None).cast("string").alias("file_path"), *VALUES)
     kept = current.select("trade_id", F.explode(F.filter(F.array(point(start, own, F.when(F.lit(False), own)), point(refresh, *[F.when(F.lit(False), own)] * 2)), lambda p: p.run.isNotNull())).alias("p"))
-    changes = loads.union(kept).groupBy("trade_id", "p.run").agg(F.max("p.taken").alias("taken"), F.max("p.known").alias("known"))
-
+    # One shuffle and one sort serve all steps: the rows of a run are peers in this order.
+    changes = loads.union(kept).select("trade_id", "p.*")
     order = Window.partitionBy("trade_id").orderBy("run")
-    last_file = F.max("known").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    states = changes.withColumn("row", F.coalesce("taken", last_file))
+    taken = F.max("taken").over(order.rangeBetween(Window.currentRow, Window.currentRow))
+    last_file = F.max("known").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    states = changes.select("trade_id", "run", F.coalesce(taken, last_file).alias("row"), F.lag("run").over(order).alias("peer"))
+    states = states.where(~F.col("run").eqNullSafe(F.col("peer")))
     states = states.select("trade_id", "run", F.when(F.col("row").isNotNull(), F.struct(*[f"row.{c}" for c in VALUES])).alias("row"))
     states = states.withColumn("before", F.lag("row").over(order)).where(~F.col("row").eqNullSafe(F.col("before")))
     versions = states.select(
