@@ -78,3 +78,13 @@ def test_audit_equals_a_comparison_of_tables(spark, replayed):
 def test_versions_are_found_with_one_sort_of_the_rows(spark):
     versions = history.serving_table_history(spark, data_dir("odd"))
     assert "SortAggregate" not in versions._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_files_are_spread_over_more_tasks(spark, monkeypatch):
+    root = data_dir("odd")
+    usual = history.load_audit_report(spark, root)
+    size = LandingZone(spark, root).trade_files.selectExpr("sum(size_bytes)").first()[0]
+    monkeypatch.setattr("tradeyard.operators.history.TASK_TEXT", size // 20)
+    spread = history.load_audit_report(spark, root)
+    assert "REPARTITION_BY_NUM" in spread._jdf.queryExecution().executedPlan().toString()
+    assert sorted(spread.collect()) == sorted(usual.collect())

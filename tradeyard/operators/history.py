@@ -59,11 +59,21 @@ class Schedule:
         return self.spark.createDataFrame(rows, f"low bigint, high bigint, took {RUN}, every {RUN}, after {RUN}")
 
 
+TASK_TEXT = 16 << 20  # bytes of landed text whose versions one task puts in order; in memory they take about ten times as much
+
+
+def _spread(changes: DataFrame, files: DataFrame) -> DataFrame:
+    """``changes`` by trade, over more tasks than the session would use if the landed files are large."""
+    tasks = (files.agg(F.sum("size_bytes")).first()[0] or 0) // TASK_TEXT
+    usual = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return changes.repartition(tasks, "trade_id") if tasks > usual else changes
+
+
 def table_versions(current: DataFrame, rows: DataFrame, files: DataFrame, ledger: DataFrame, schedule: Schedule) -> DataFrame:
     """All versions of the rows of a table that starts as ``current`` and lives through the runs of ``schedule``.
 
     ``rows`` are curated rows with ``file_path``, ``files`` the landed trade files
-    (``object_key``, ``landed_at``) and ``ledger`` the files loaded before the first run.
+    (``object_key``, ``size_bytes``, ``landed_at``) and ``ledger`` the files loaded before the first run.
     Returns the table's columns, ``version`` (from 1 per trade), ``from_run`` (null for
     rows of ``current``), ``to_run`` (null if still there) and ``replaced`` (whether the
     version took the place of another).
@@ -85,7 +95,7 @@ def table_versions(current: DataFrame, rows: DataFrame, files: DataFrame, ledger
     own = F.struct(F.lit(None).cast("string").alias("file_path"), *VALUES)
     kept = current.select("trade_id", F.explode(F.filter(F.array(point(start, own, F.when(F.lit(False), own)), point(refresh, *[F.when(F.lit(False), own)] * 2)), lambda p: p.run.isNotNull())).alias("p"))
     # One shuffle and one sort serve all steps: the rows of a run are peers in this order.
-    changes = loads.union(kept).select("trade_id", "p.*")
+    changes = _spread(loads.union(kept).select("trade_id", "p.*"), files)
     order = Window.partitionBy("trade_id").orderBy("run")
     taken = F.max("taken").over(order.rangeBetween(Window.currentRow, Window.currentRow))
     last_file = F.max("known").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
