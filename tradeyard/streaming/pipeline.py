@@ -16,6 +16,7 @@ from tradeyard.operators.curate import Curation
 from tradeyard.operators.ledger import record_loaded
 from tradeyard.operators.merge import latest_per_key, upsert
 from tradeyard.schemas import LEDGER_SCHEMA, PROCESSED_COLUMNS, PROCESSED_SCHEMA
+from tradeyard.session import apply_plan_settings
 from tradeyard.sinks.store import TableStore
 from tradeyard.streaming.ingest import BatchMarkers, append_curated
 
@@ -49,6 +50,7 @@ def _curate_and_load(store: TableStore, processed_root: str, quarantine_root: st
 def start_pipeline(lines: DataFrame, store: TableStore, processed_root: str, quarantine_root: str,
                    checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the curate-then-load stream over a streaming lines table; returns the StreamingQuery."""
+    apply_plan_settings(lines.sparkSession)
     markers = BatchMarkers(lines.sparkSession, f"{checkpoint.rstrip('/')}/_pipeline_commits")
     writer = lines.writeStream.foreachBatch(
         _curate_and_load(store, processed_root, quarantine_root, markers)
