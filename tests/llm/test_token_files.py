@@ -5,10 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tradeyard.llm import jobs, token_files
+from tradeyard.llm.tokens import WordTokenizer
 
 
 @given(st.lists(st.integers(1, 10**9), min_size=1, max_size=60), st.integers(6, 12))
@@ -75,3 +77,18 @@ def test_checksums_of_a_small_table(spark, scratch):
     ids = token_files.read_token_files(spark, jobs.write_documents(spark, scratch)).collect()
     assert {r.doc_id: zlib.crc32(r.ids) for r in ids} == {k: r.ids_crc32 for k, r in found.items()}
     assert (found[1].start, found[1].n_tokens, found[2].start) == (0, 2, 2)
+
+
+def test_words_are_encoded_once_and_only_repeated_ones_are_kept():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = WordTokenizer(file.read())
+    looked_up = []
+    encode_word = words.encode_word
+    words.encode_word = lambda word: looked_up.append(word) or encode_word(word)
+    # made-up words and signs; white space of all kinds
+    once = [chr(97 + k % 26) * (k // 26 + 1) + "q" for k in range(300)]
+    texts = ["again and again&&& Größe's\x1cx\u3000y", None, " ", "AGAIN!!! e \u0301x", " ".join(once), "again,\x0band <s>"]
+    found = [ids for part in words.encode(pa.array(texts), 2) for ids in part.to_pylist()]
+    assert found == [np.array([*words.tokenizer.encode(t or "", add_special_tokens=False).ids, 2], words.kind).tobytes() for t in texts]
+    assert len(looked_up) == len(set(looked_up))
+    assert "and" in words.known and not words.known.keys() & set(once)

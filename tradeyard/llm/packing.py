@@ -19,12 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeyard.llm.tokens import tokenizer_path, word_tokenizer
-from tradeyard.llm.words import text_slices
 from tradeyard.sinks.stage import staged
 
 
@@ -36,21 +36,19 @@ def _token_rows(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(content.value)
-        end = np.array([end_id], words.kind).tobytes()
         task, queued = TaskContext.get().partitionId(), {}
         for batch in batches:
             done = 0
-            for part in text_slices(batch.column(2)):
-                ids = [words.encode(text) + end for text in part.to_pylist()]
-                lengths = [len(x) // words.kind.itemsize for x in ids]
-                rows = batch.slice(done, len(part))
-                done += len(part)
+            for ids in words.encode(batch.column(2), end_id):
+                lengths = (pc.binary_length(ids).to_numpy() // words.kind.itemsize).tolist()
+                rows = batch.slice(done, len(ids))
+                done += len(ids)
                 before = []
                 for source, length in zip(rows.column(1).to_pylist(), lengths):
                     before.append(queued.get(source, 0))
                     queued[source] = before[-1] + length
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array([task] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
+                    [rows.column(0), rows.column(1), pa.array([task] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(lengths, pa.int64()), ids],
                     ["doc_id", "source", "task", "before", "doc_tokens", "ids"],
                 )
 

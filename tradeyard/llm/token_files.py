@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeyard.llm.tokens import tokenizer_path, word_tokenizer
-from tradeyard.llm.words import text_slices
+from tradeyard.session import bound_batches
 from tradeyard.sinks.stage import staged
 
 LIMIT = 16  # bits of the longest code word, unless the vocabulary needs more
@@ -104,21 +104,18 @@ class Code:
 
 def _encoded(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """``doc_id``, a number that orders rows of equal ``doc_id``, and the token ids in bytes."""
+    bound_batches(documents.sparkSession)
     content = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(content.value)
-        end = np.array([end_id], words.kind).tobytes()
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             done = 0
-            for part in text_slices(batch.column(1)):
-                ids = [words.encode(text) + end for text in part.to_pylist()]
-                rows = batch.column(0).slice(done, len(part))
-                done += len(part)
-                yield pa.RecordBatch.from_arrays(
-                    [rows, pa.array(np.arange(row, row + len(ids))), pa.array(ids, pa.binary())], ["doc_id", "row", "ids"]
-                )
+            for ids in words.encode(batch.column(1), end_id):
+                rows = batch.column(0).slice(done, len(ids))
+                done += len(ids)
+                yield pa.RecordBatch.from_arrays([rows, pa.array(np.arange(row, row + len(ids))), ids], ["doc_id", "row", "ids"])
                 row += len(ids)
 
     kind = documents.schema["doc_id"].dataType.simpleString()

@@ -51,13 +51,13 @@ class Words:
         return totals[self.starts[1:]] - totals[self.starts[:-1]]
 
 
-def split_words(texts: pa.Array, ascii_only: bool = False) -> Words:
+def split_words(texts: pa.Array, ascii_only: bool = False, fold: bool = True) -> Words:
     """Split lower-cased texts at white space. ``ascii_only`` folds A-Z only and
-    splits at the six ASCII white-space characters only."""
+    splits at the six ASCII white-space characters only; then, without ``fold``, words stay as they are."""
     texts = pc.fill_null(texts, "")
     # trimmed first: splitting reads past the end of texts that close with several white-space characters
     if ascii_only:
-        lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+        lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts) if fold else texts))
     else:
         lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
