@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tradeyard.session import bound_batches
+
 
 def bounded_sample(keys: DataFrame, group: str, limit: int) -> DataFrame:
     """At most ``limit`` rows of ``keys`` (columns ``doc_id`` and ``group``) for each
@@ -28,6 +30,7 @@ def bounded_sample(keys: DataFrame, group: str, limit: int) -> DataFrame:
 def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], object]) -> Broadcast:
     """Run ``fit`` over the whole (bounded) sample in one task and broadcast its result.
     Rows arrive in the order of ``doc_id``, so that a repeated run fits the same model."""
+    bound_batches(sample.sparkSession)
     schema = sample.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

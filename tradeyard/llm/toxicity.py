@@ -28,6 +28,7 @@ from tradeyard.llm.words import SPACE, Words, code_points, mix, split_words, tex
 
 SIZES = (2, 5)
 BITS = 18
+BLOCK = 1 << 15  # words whose n-grams are looked at together
 
 
 def _features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -46,6 +47,14 @@ def _features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield feature.astype(np.int32), word[size - 1 :][kept]
 
 
+def _blocks(words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The n-grams of ``BLOCK`` words at a time, which bounds what is held: the first
+    word's number, and as in :func:`_features` counted from it."""
+    for start in range(0, len(words), BLOCK):
+        for feature, word in _features(words.slice(start, BLOCK)):
+            yield start, feature, word.astype(np.int32)
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
@@ -53,8 +62,8 @@ class ToxicityModel:
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         scores = np.zeros(len(words))
-        for feature, word in _features(words):
-            scores += np.bincount(word, self.weights[feature], len(words))
+        for start, feature, word in _blocks(words):
+            scores[start : start + BLOCK] += np.bincount(word, self.weights[feature], min(BLOCK, len(words) - start))
         return scores
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -84,13 +93,22 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 40, penalty: float = 1
     words = split_words(texts)
     rows, codes, sizes = _distinct(words)
     value = 1 / np.sqrt(np.maximum(sizes, 1))[rows]
-    parts = list(_features(words.distinct))
-    feature, word = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-    n_words, n_features = len(words.distinct), 1 << BITS
+    parts, n_words, n_features = list(_blocks(words.distinct)), len(words.distinct), 1 << BITS
+
+    def to_features(per_word: np.ndarray) -> np.ndarray:
+        total = np.zeros(n_features)
+        for start, feature, word in parts:
+            total += np.bincount(feature, per_word[start : start + BLOCK][word], n_features)
+        return total
+
+    def to_words(per_feature: np.ndarray) -> np.ndarray:
+        total = np.zeros(n_words)
+        for start, feature, word in parts:
+            total[start : start + BLOCK] += np.bincount(word, per_feature[feature], min(BLOCK, n_words - start))
+        return total
 
     def spread(per_text: np.ndarray) -> np.ndarray:
-        per_word = np.bincount(codes, per_text[rows], n_words)
-        return np.bincount(feature, per_word[word], n_features)
+        return to_features(np.bincount(codes, per_text[rows], n_words))
 
     toxic, clean = 1 + spread(labels), 1 + spread(1 - labels)
     ratio = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
@@ -98,12 +116,12 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 40, penalty: float = 1
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
 
     def margins(w: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, np.bincount(word, (w * ratio)[feature], n_words)[codes] * value, len(labels))
+        return np.bincount(rows, to_words(w * ratio)[codes] * value, len(labels))
 
     momentum, scale, bias_momentum = np.zeros(n_features), np.zeros(n_features), 0.0
     for step in range(1, steps + 1):  # Adam on the balanced logistic loss
         wrong = balance * (1 / (1 + np.exp(-np.clip(margins(weights) + intercept, -500, 500))) - labels) / len(labels)
-        slope = np.bincount(feature, np.bincount(codes, wrong[rows] * value, n_words)[word], n_features) * ratio
+        slope = to_features(np.bincount(codes, wrong[rows] * value, n_words)) * ratio
         slope += penalty * weights
         momentum = 0.9 * momentum + 0.1 * slope
         scale = 0.99 * scale + 0.01 * slope**2
