@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tradeyard.llm.components import components, sorted_groups
 from tradeyard.llm.words import mix, split_words, text_slices, word_hashes
+from tradeyard.session import bound_batches
 from tradeyard.sinks.stage import staged, staged_result
 
 GROUPS = 128
@@ -39,13 +40,14 @@ HUBS = 4
 SMALL = 8  # files of so many nodes are compared whole at once
 EXTRA = 10  # per cent of a set's n-grams that it is filed under beyond the fewest that do
 COMMON = 100_000  # n-grams known to be common, at most; any others count as rare
+SLICE = 2 << 20  # bytes of text whose n-grams are worked out together
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """For each text the sorted hashes of its distinct word n-grams; of the whole
     sequence for fewer than ``size`` words; nothing for none."""
-    for part in text_slices(texts):
+    for part in text_slices(texts, SLICE):
         words = split_words(part, ascii_only=True)
         hashes = word_hashes(words.distinct)[words.codes]
         rolled = hashes.copy()
@@ -316,6 +318,7 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
 
 
 def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    bound_batches(documents.sparkSession)
     profiles = _profiles(documents, size, percent)
     filed = profiles.where("n > 0").select(F.explode("files").alias("file"), "node")
     shared = staged(filed.repartition("file").sortWithinPartitions("file", "node").mapInArrow(_shared, "file long, node long"), "shared")
