@@ -39,6 +39,7 @@ TILE = 2048
 HUBS = 4
 SMALL = 8  # files of so many nodes are compared whole at once
 EXTRA = 10  # per cent of a set's n-grams that it is filed under beyond the fewest that do
+FILE_BITS = 40
 COMMON = 100_000  # n-grams known to be common, at most; any others count as rare
 SLICE = 2 << 20  # bytes of text whose n-grams are worked out together
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -74,6 +75,11 @@ def _lists(values: list[np.ndarray], kind: np.dtype) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest of them needs."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -119,35 +125,50 @@ def least_shared(percent: int) -> Column:
     return F.expr(f"greatest(1, (n * {percent} + 99) div 100 * {EXTRA} div 100)")
 
 
-def _profiles(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, a hash of the text, the node of its set, set size, group counts, and the n-grams it is filed under."""
-    common = documents.sparkSession.sparkContext.broadcast(common_ngrams(documents, size))
+def _profiles(documents: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, a hash of the text, the node of its set, set size and group counts."""
 
     def profile(texts: pa.Array) -> pa.Array:
-        grams, times = common.value
-        nodes, sizes, counts, files = [], [], [], []
+        nodes, sizes, counts = [], [], []
         for own in ngram_sets(texts, size):
-            n = len(own)
             nodes.append(node_of(own))
-            sizes.append(n)
-            counts.append(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS))
-            if len(grams) and n:
-                at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-                known = np.where(grams[at] == own, times[at], 0)
-                own = own[np.argsort(known, kind="stable")]
-            files.append(own[: n - -(-n * percent // 100) + max(1, n * EXTRA // 100)] if n else own)
-        return pa.StructArray.from_arrays(
-            [pa.array(_signed(np.array(nodes, np.uint64))), pa.array(sizes, pa.int64()), _lists(counts, np.int32), _lists([_signed(f) for f in files], np.int64)],
-            ["node", "n", "counts", "files"],
-        )
-
-    kind = "node long, n long, counts array<int>, files array<long>"
-    found = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.arrow_udf(profile, kind).asNondeterministic()("text").alias("p"))
-    return staged(found.select("doc_id", "text_hash", "p.*"), "profiles")
+            sizes.append(len(own))
+            counts.append(_packed(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)))
+        return pa.StructArray.from_arrays([pa.array(_signed(np.array(nodes, np.uint64))), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())], ["node", "n", "counts"])
+
+    made = F.arrow_udf(profile, "node long, n long, counts binary").asNondeterministic()
+    return staged(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), made("text").alias("p")).select("doc_id", "text_hash", "p.*"), "profiles")
+
+
+def _filed(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` and ``file`` for the n-grams that each set is filed under.
+
+    They take more room than anything else here, so they are worked out from the texts
+    where they are needed, not stored, and have ``FILE_BITS``. N-grams that share a file only add comparisons.
+    """
+    common = documents.sparkSession.sparkContext.broadcast(common_ngrams(documents, size))
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, times = common.value
+        for batch in batches:
+            nodes, files = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            for own in ngram_sets(batch.column(0), size):
+                n = len(own)
+                if n:
+                    node = node_of(own)
+                    if len(grams):
+                        at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+                        known = np.where(grams[at] == own, times[at], 0)
+                        own = own[np.argsort(known, kind="stable")]
+                    files.append(own[: n - -(-n * percent // 100) + max(1, n * EXTRA // 100)] >> np.uint64(64 - FILE_BITS))
+                    nodes.append(np.full(len(files[-1]), node))
+            yield pa.RecordBatch.from_arrays([pa.array(_signed(np.concatenate(x))) for x in (nodes, files)], ["node", "file"])
+
+    return documents.select("text").mapInArrow(file, "node long, file long")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by file and node, drop repeats and files with a single node."""
+    """From rows of node and file, sorted by file and node, drop repeats and files with a single node."""
     held = np.zeros((0, 2), np.int64)
 
     def keep(rows: np.ndarray) -> pa.RecordBatch:
@@ -157,7 +178,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1])], ["file", "node"])
 
     for batch in batches:
-        rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], 1)
+        rows = np.stack([c.to_numpy(zero_copy_only=False) for c in (batch["file"], batch["node"])], 1)
         rows = np.concatenate([held, rows])
         cut = np.searchsorted(rows[:, 0], rows[-1, 0]) if len(rows) else 0
         if cut == 0 and len(rows) > 1:  # one file fills the batch: pass on all but its last node
@@ -235,7 +256,8 @@ def _boxes(placed: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _points(group: pa.Table) -> np.ndarray:
-    return group["counts"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, GROUPS)
+    counts = [np.frombuffer(x, f"u{len(x) // GROUPS}") for x in group["counts"].to_pylist()]
+    return np.concatenate(counts).astype(np.int32).reshape(-1, GROUPS)
 
 
 def share_any(lists: pa.ListArray, pairs: np.ndarray, block: int = 1024) -> np.ndarray:
@@ -319,11 +341,10 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
 
 def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
     bound_batches(documents.sparkSession)
-    profiles = _profiles(documents, size, percent)
-    filed = profiles.where("n > 0").select(F.explode("files").alias("file"), "node")
-    shared = staged(filed.repartition("file").sortWithinPartitions("file", "node").mapInArrow(_shared, "file long, node long"), "shared")
+    profiles = _profiles(documents, size)
+    shared = staged(_filed(documents, size, percent).repartition("file").sortWithinPartitions("file", "node").mapInArrow(_shared, "file long, node long"), "shared")
     met = shared.groupBy("node").agg(F.count("*").alias("met")).join(profiles.select("node", "n").distinct(), "node")
-    met = met.withColumn("least", least_shared(percent)).where("met >= least").select("node", "least")
+    met = staged(met.withColumn("least", least_shared(percent)).where("met >= least").select("node", "least"), "met")
     shared = staged(shared.join(met, "node").select("file", "node", "least"), "shared")
     filed = staged(_first_files(shared), "filed")
     nodes = profiles.join(filed.select("node").distinct(), "node", "left_semi")
@@ -345,12 +366,15 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
         texts = documents.select("doc_id", "text").join(wanted, own, "left_semi")
         made = F.arrow_udf(grams, "node long, n long, grams array<long>").asNondeterministic()
         # rows that repeat a document give its set again
-        return staged(texts.select(made("text").alias("made")).select("made.*").dropDuplicates(["node"]), "sets")
+        return texts.select(made("text").alias("made")).select("made.*").dropDuplicates(["node"])
+
+    def verified(pairs: DataFrame, dense: bool = False) -> DataFrame:
+        """The pairs whose whole sets reach the threshold.
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sets reach the threshold."""
+        ``dense`` pairs are many for each set: the sets are staged, so that they go to the pairs while they are small.
+        """
         pairs = staged(pairs, "pairs")
-        sets = sets_of(pairs)
+        sets = staged(sets_of(pairs), "sets") if dense else sets_of(pairs)
         a, b = sets.selectExpr("node a", "n n1", "grams x"), sets.selectExpr("node b", "n n2", "grams y")
         enough = f"size(array_intersect(x, y)) * {100 + percent} >= {percent} * (n1 + n2)"
         return staged(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "verified")
@@ -359,9 +383,11 @@ def _grouped(documents: DataFrame, size: int, percent: int) -> DataFrame:
     roots = components(links)
     rooted = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = rooted.groupBy("file").agg(F.count("*").alias("held"), F.min("root").alias("low"), F.max("root").alias("high"))
-    rooted = staged(rooted.join(apart.where(f"held > {SMALL} and low <> high").select("file"), "file", "left_semi"), "apart")
-    vectors = vectors.join(rooted.groupBy("node").agg(F.sort_array(F.collect_list("file")).alias("files")), "node")
-    rest = verified(_candidates(rooted, vectors, percent, hubs=False))
+    rooted = rooted.join(apart.where(f"held > {SMALL} and low <> high").select("file"), "file", "left_semi")
+    # Every node is sent with lists of its files, so they get short numbers. Files that share one are compared as one.
+    rooted = staged(rooted.select(F.hash("file").cast("long").alias("file"), "node", "root"), "apart")
+    vectors = vectors.join(rooted.groupBy("node").agg(F.sort_array(F.collect_list(F.col("file").cast("int"))).alias("files")), "node")
+    rest = verified(_candidates(rooted, vectors, percent, hubs=False), dense=True)
     if not rest.isEmpty():
         roots = components(links.union(rest))
 
